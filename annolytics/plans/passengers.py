@@ -333,3 +333,50 @@ def passengers_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def load_forest(path: str) -> RandomForestClassificationModel:
     return RandomForestClassificationModel.load(path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_TYPED_SQL = """
+typed AS (
+  SELECT passenger_id,
+    {survived} AS survived, {pclass} AS pclass, sex, {age} AS age, {fare} AS fare, embarked
+  FROM passengers
+)"""
+
+
+def _float_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g')"
+    return (f"CASE WHEN lower({t}) = 'nan' THEN CAST('NaN' AS FLOAT) "
+            f"WHEN regexp_full_match({t}, '[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS FLOAT) END")
+
+
+TYPED_SQL = _TYPED_SQL.format(**{c: _float_sql(c) for c in FLOAT_COLUMNS})
+
+PASSENGERS_NULL_PROFILE_SQL = "WITH" + TYPED_SQL + """,
+clean AS (
+  SELECT * FROM typed WHERE survived IS NOT NULL AND pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL
+    AND fare IS NOT NULL AND embarked IS NOT NULL AND NOT isnan(survived) AND NOT isnan(pclass)
+    AND NOT isnan(age) AND NOT isnan(fare)
+)
+SELECT 'before' AS stage, count_if(survived IS NULL) AS survived, count_if(pclass IS NULL) AS pclass,
+  count_if(sex IS NULL) AS sex, count_if(age IS NULL) AS age, count_if(fare IS NULL) AS fare,
+  count_if(embarked IS NULL) AS embarked FROM typed
+UNION ALL
+SELECT 'after', count_if(survived IS NULL), count_if(pclass IS NULL), count_if(sex IS NULL), count_if(age IS NULL),
+  count_if(fare IS NULL), count_if(embarked IS NULL) FROM clean
+"""
+
+PASSENGER_SPLIT_SQL = "WITH" + TYPED_SQL + """,
+clean AS (
+  SELECT * FROM typed WHERE survived IS NOT NULL AND pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL
+    AND fare IS NOT NULL AND embarked IS NOT NULL AND NOT isnan(survived) AND NOT isnan(pclass)
+    AND NOT isnan(age) AND NOT isnan(fare)
+)
+SELECT passenger_id, CAST(bucket AS INTEGER) AS bucket, bucket < 80 AS is_train FROM (
+  SELECT passenger_id,
+    CAST(('0x' || substr(md5('42:' || CAST(passenger_id AS VARCHAR)), 1, 8))::UBIGINT % 100 AS INTEGER) AS bucket
+  FROM clean
+)
+"""

@@ -2,9 +2,9 @@
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds one Parquet
 dataset per input table, and returns a lazy DataFrame.  Most start from the
-current tweets (latest delivery per ``tweet_id``), a partial hash aggregate
-whose output is hash partitioned by ``tweet_id``; the per-tweet windows of the
-tokenizer then need no further shuffle.
+current tweets (latest delivery per ``tweet_id``), an aggregate with a
+map-side partial step whose output is hash partitioned by ``tweet_id``; the
+per-tweet windows of the tokenizer then need no further shuffle.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def tweet_document_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_sentence_rows(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    cur = current_tweets(spark, data_dir).where(F.col("text").isNotNull())
+    cur = current_tweets(spark, data_dir, ["ingested_at", "text", *(extra or [])]).where(F.col("text").isNotNull())
     keys = ["tweet_id", *(extra or [])]
     return T.sentences(cur.select(*keys, "text"), keys)
 
@@ -294,3 +294,50 @@ def tweet_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("n_tweets") >= 2)
     return groups.select(F.md5("norm").alias("text_hash"), "n_tweets", "n_users", "first_tweet_id",
                          F.col("norm").alias("sample_text"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+TWEET_LATEST_VERSION_SQL = """
+SELECT tweet_id, arg_max(user_id, ingested_at) AS user_id, arg_max(handle, ingested_at) AS handle,
+       arg_max(created_at, ingested_at) AS created_at, max(ingested_at) AS ingested_at,
+       arg_max(lang, ingested_at) AS lang, arg_max(source, ingested_at) AS source,
+       arg_max(place, ingested_at) AS place, arg_max(retweets, ingested_at) AS retweets,
+       arg_max(text, ingested_at) AS text, count(*) AS n_deliveries, min(ingested_at) AS first_ingested_at
+FROM tweets GROUP BY tweet_id
+"""
+
+_CURRENT_SQL = """
+current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at DESC) AS rn FROM tweets)
+  WHERE rn = 1
+)"""
+
+HASHTAG_DAILY_COUNTS_SQL = "WITH" + _CURRENT_SQL + """,
+uses AS (
+  SELECT tweet_id, user_id, CAST(created_at AS DATE) AS day,
+         lower(unnest(regexp_extract_all(text, '(?:^|[^\\p{L}\\p{M}\\p{N}_])#([\\p{L}\\p{M}\\p{N}_]+)', 1))) AS tag
+  FROM current WHERE text IS NOT NULL
+)
+SELECT day, tag, count(*) AS n_uses, count(DISTINCT tweet_id) AS n_tweets, count(DISTINCT user_id) AS n_users
+FROM uses GROUP BY day, tag
+"""
+
+LANG_TOP_WORDS_SQL = "WITH" + _CURRENT_SQL + """,
+toks AS (
+  SELECT tweet_id, lang,
+         unnest(regexp_extract_all(text,
+           '[\\p{L}\\p{M}\\p{N}]+(?:[''’-][\\p{L}\\p{M}\\p{N}]+)*|[^\\p{L}\\p{M}\\p{N} \t\n\r\f]')) AS token
+  FROM current WHERE text IS NOT NULL
+),
+words AS (
+  SELECT tweet_id, lang, lower(regexp_replace(token, '[^\\p{L}]', '', 'g')) AS word FROM toks
+),
+counts AS (
+  SELECT lang, word, count(*) AS n_tokens, count(DISTINCT tweet_id) AS n_docs FROM words WHERE word <> ''
+  GROUP BY lang, word
+)
+SELECT lang, word, n_tokens, n_docs, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY n_tokens DESC, word) AS rnk FROM counts
+) WHERE rnk <= 20
+"""
