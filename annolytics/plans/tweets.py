@@ -17,6 +17,7 @@ from annolytics.functions.columns import is_blank, trim_ws, utc_day
 from annolytics.operators import text as T
 from annolytics.operators.ranking import top_k_per_group
 from annolytics.operators.versions import latest_by
+from annolytics.session import checkpoint_root
 from annolytics.sources.tables import TABLES, read_table
 
 TWEET_COLUMNS = ["tweet_id", "user_id", "handle", "created_at", "ingested_at", "lang", "source", "place", "retweets", "text"]
@@ -199,7 +200,8 @@ def user_vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_tfidf_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` most distinctive words by tf-idf, users' tokens forming documents."""
     words = tweet_word_rows(spark, data_dir, ["user_id"])
-    tf = words.groupBy("user_id", "word").agg(F.count(F.lit(1)).alias("tf"))
+    checkpoint_root(spark)
+    tf = words.groupBy("user_id", "word").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
     df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_users = tf.select("user_id").distinct().count()
     scored = tf.join(df_, "word").withColumn(
