@@ -184,3 +184,23 @@ def affix_tokens(
     return df.where(F.col(text).isNotNull()).select(
         *keys, F.posexplode(affix_pieces(text, prefixes, suffixes)).alias("token_idx", "token")
     ).withColumn("token_idx", F.col("token_idx").cast("int"))
+
+
+def annotation_field(col: str, field: str = "result") -> Column:
+    """One field of every annotation record of an annotation column, as an array."""
+    return F.transform(F.col(col), lambda a: a[field])
+
+
+def finish_annotations(df: DataFrame, cols: Sequence[str], drop: bool = True) -> DataFrame:
+    """Add ``finished_<col>``: the plain strings of each annotation column, in order.
+
+    Columns of annotation records give their ``result`` fields; string arrays
+    pass through.  The annotation columns are dropped unless ``drop`` is false;
+    all other columns stay.
+    """
+    out = df
+    for c in cols:
+        elem = df.schema[c].dataType.elementType
+        value = annotation_field(c) if hasattr(elem, "fieldNames") else F.col(c)
+        out = out.withColumn(f"finished_{c}", value)
+    return out.drop(*cols) if drop else out
