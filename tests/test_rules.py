@@ -21,6 +21,7 @@ def _extract(spark, text, rules):
     return [(r.chunk, r.begin, r.end) for r in R.extract(T.sentences(df, "note_id"), ["note_id"], rules).orderBy("begin").collect()]
 
 
+# Made-up clinical sentences for the test.
 def test_golden_stage_codes(spark):
     text = "Coded pT2aN1M0, later T?N2M1 in ward 12."
     got = _extract(spark, text, [_rule()])
