@@ -19,6 +19,9 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+(?:['’-][\p{L}\p{M}\p{N}]+)*|[^\p{L}\p{M}\p{N} \t\
 # TOKEN or a white-space run: consecutive matches tile a sentence.
 TOKEN_OR_WS = "(?:" + TOKEN + ")|" + WS
 
+# A token with the white space after it: consecutive matches tile a trimmed sentence.
+TOKEN_TRAILING_WS = "(?:" + TOKEN + ")" + WS_CLASS + "*"
+
 # Characters removed by normalization: everything that is not a letter.
 NOT_LETTER = r"[^\p{L}]"
 

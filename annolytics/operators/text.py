@@ -60,16 +60,20 @@ def document_annotation(text: str | Column = "text") -> Column:
 def sentences(df: DataFrame, keys: str | Sequence[str], text: str = "text") -> DataFrame:
     """Split each text into trimmed sentence spans.
 
-    Returns ``keys..., sent_idx, begin, end, sentence`` with one row per
-    non-blank sentence.  Only a text of white space alone has a blank piece,
-    and it is its only piece, so ``sent_idx`` is the piece position.
+    Returns ``keys..., sent_idx, begin, end, sentence, sent_cum`` with one row
+    per non-blank sentence; ``sent_cum`` is the total length of the earlier
+    trimmed sentences, which lets :func:`tokens` number and place tokens with
+    a single window.  Only a text of white space alone has a blank piece, and
+    it is its only piece, so ``sent_idx`` is the piece position.
     """
     keys = _keys(keys)
     pieces = F.regexp_extract_all(F.col(text), F.lit(P.SENTENCE), 0)
     starts = _prefix_sums(F.transform(pieces, lambda p: F.length(p)))
+    cums = _prefix_sums(F.transform(pieces, lambda p: F.length(trim_ws(p))))
     exploded = df.select(
         *keys,
-        F.posexplode(F.arrays_zip(pieces.alias("piece"), starts.alias("start"))).alias("sent_idx", "p"),
+        F.posexplode(F.arrays_zip(pieces.alias("piece"), starts.alias("start"), cums.alias("cum"))).alias(
+            "sent_idx", "p"),
     )
     piece = F.col("p.piece")
     lead = F.length(piece) - F.length(F.regexp_replace(piece, "^" + P.WS, ""))
@@ -79,9 +83,11 @@ def sentences(df: DataFrame, keys: str | Sequence[str], text: str = "text") -> D
             F.col("sent_idx").cast("int").alias("sent_idx"),
             (F.col("p.start") + lead).alias("begin"),
             trim_ws(piece).alias("sentence"),
+            F.col("p.cum").alias("sent_cum"),
         )
         .where(F.col("sentence") != "")
-        .select(*keys, "sent_idx", "begin", (F.col("begin") + F.length("sentence") - 1).alias("end"), "sentence")
+        .select(*keys, "sent_idx", "begin", (F.col("begin") + F.length("sentence") - 1).alias("end"), "sentence",
+                "sent_cum")
     )
 
 
@@ -89,39 +95,29 @@ def tokens(sents: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Split sentence rows (as from :func:`sentences`) into word and punctuation tokens.
 
     Returns ``keys..., sent_idx, token_idx, begin, end, token``; ``token_idx``
-    counts tokens from 0 across the whole text.
+    counts tokens from 0 across the whole text.  Each piece is a token with
+    its trailing white space, so pieces tile a trimmed sentence; one window
+    over the text, ordered by (sentence, piece), gives both the running
+    length (offsets) and the running count (token index).
     """
     keys = _keys(keys)
     pieces = sents.select(
         *keys,
         "sent_idx",
-        "begin",
-        F.posexplode(F.regexp_extract_all("sentence", F.lit(P.TOKEN_OR_WS), 0)).alias("pos", "piece"),
+        (F.col("begin") - F.col("sent_cum")).alias("_shift"),
+        F.posexplode(F.regexp_extract_all("sentence", F.lit(P.TOKEN_TRAILING_WS), 0)).alias("pos", "piece"),
     )
     w = Window.partitionBy(*keys).orderBy("sent_idx", "pos")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_tok = F.col("piece").rlike("^" + P.WS_CLASS).cast("int") == 0
-    # Both windows sort by (keys, sent_idx, pos), so one sort serves them.
-    within = Window.partitionBy(*keys, "sent_idx").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        pieces.select(
-            *keys,
-            "sent_idx",
-            "piece",
-            (F.col("begin") + F.coalesce(F.sum(F.length("piece")).over(within), F.lit(0))).alias("tbegin"),
-            (F.sum(is_tok.cast("int")).over(upto) - 1).cast("int").alias("token_idx"),
-            is_tok.alias("is_tok"),
-        )
-        .where("is_tok")
-        .select(
-            *keys,
-            "sent_idx",
-            "token_idx",
-            F.col("tbegin").cast("int").alias("begin"),
-            (F.col("tbegin") + F.length("piece") - 1).cast("int").alias("end"),
-            F.col("piece").alias("token"),
-        )
-    )
+    before = F.coalesce(F.sum(F.length("piece")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    token = F.regexp_replace("piece", P.WS + "\\z", "")
+    return pieces.select(
+        *keys,
+        "sent_idx",
+        (F.row_number().over(w) - 1).cast("int").alias("token_idx"),
+        (F.col("_shift") + before).cast("int").alias("begin"),
+        token.alias("token"),
+    ).select(*keys, "sent_idx", "token_idx", "begin", (F.col("begin") + F.length("token") - 1).cast("int").alias("end"),
+             "token")
 
 
 def normalize(c: str | Column, lowercase: bool = True) -> Column:

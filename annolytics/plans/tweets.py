@@ -91,7 +91,7 @@ def tweet_word_rows(spark: SparkSession, data_dir: str, extra: list[str] | None
 
 def tweet_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence spans of current tweets with code-point offsets."""
-    return tweet_sentence_rows(spark, data_dir)
+    return tweet_sentence_rows(spark, data_dir).select("tweet_id", "sent_idx", "begin", "end", "sentence")
 
 
 def tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,26 @@ def test_document_annotation(spark):
     assert rows[1].end == 1 and rows[1].result == "ab" and rows[1].metadata == {"sentence": "0"}
     assert rows[2].end == -1
     assert rows[3] is None
+
+
+def test_tokens_match_python_regex_on_table(spark, sf001):
+    import regex
+
+    from annolytics.plans import tweets
+
+    sent_re = regex.compile(r"(?s).+?(?:[.!?]+[ \t\n\r\f]+|\Z)")
+    tok_re = regex.compile(r"[\p{L}\p{M}\p{N}]+(?:['’-][\p{L}\p{M}\p{N}]+)*|[^\p{L}\p{M}\p{N} \t\n\r\f]")
+    want = set()
+    texts = tweets.current_tweets(spark, sf001, ["ingested_at", "text"]).where(F.col("text").isNotNull())
+    for r in texts.collect():
+        idx = 0
+        for s_idx, m in enumerate(sent_re.finditer(r.text)):
+            piece = m.group(0)
+            lead = len(piece) - len(piece.lstrip(" \t\n\r\f"))
+            sent = piece.strip(" \t\n\r\f")
+            for t in tok_re.finditer(sent):
+                b = m.start() + lead + t.start()
+                want.add((r.tweet_id, s_idx, idx, b, b + len(t.group(0)) - 1, t.group(0)))
+                idx += 1
+    got = {tuple(r) for r in tweets.tweet_tokens(spark, sf001).collect()}
+    assert got == want
