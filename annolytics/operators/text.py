@@ -154,8 +154,10 @@ def affix_pieces(
     """
     col = F.col(text) if isinstance(text, str) else text
     pre, suf = _alternation(prefixes), _alternation(suffixes)
-    run_re = "(?s)^(" + pre + "*)(.*?)(" + suf + "*)$"
+    run_re = "(?s)^(" + pre + "*)(.*?)(" + suf + "*)\\z"
     runs = F.filter(F.split(col, P.WS), lambda r: r != "")
+    # Only a run that starts with a prefix or ends with a suffix needs peeling.
+    edge_re = "(?s)^" + pre + "|" + suf + "\\z"
 
     def peel(r: Column) -> Column:
         core = F.regexp_extract(r, run_re, 2)
@@ -165,7 +167,7 @@ def affix_pieces(
             F.regexp_extract_all(F.regexp_extract(r, run_re, 3), F.lit(suf), 0),
         )
 
-    return F.flatten(F.transform(runs, peel))
+    return F.flatten(F.transform(runs, lambda r: F.when(r.rlike(edge_re), peel(r)).otherwise(F.array(r))))
 
 
 def affix_tokens(

@@ -86,3 +86,28 @@ def test_tokens_match_python_regex_on_table(spark, sf001):
                 idx += 1
     got = {tuple(r) for r in tweets.tweet_tokens(spark, sf001).collect()}
     assert got == want
+
+
+def test_affix_tokens_match_python_on_table(spark, sf001):
+    import regex
+
+    from annolytics.functions import patterns as P
+    from annolytics.plans import tweets
+
+    def alt(words):
+        return "(?:" + "|".join(regex.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w))) + ")"
+
+    pre, suf = alt(P.DEFAULT_PREFIXES), alt(P.DEFAULT_SUFFIXES)
+    run_re = regex.compile("(?s)^(" + pre + "*)(.*?)(" + suf + "*)\\Z")
+    want = set()
+    texts = tweets.current_tweets(spark, sf001, ["ingested_at", "text"]).where(F.col("text").isNotNull())
+    for r in texts.collect():
+        out = []
+        for run in regex.split(r"[ \t\n\r\f]+", r.text):
+            if not run:
+                continue
+            m = run_re.match(run)
+            out += regex.findall(pre, m.group(1)) + ([m.group(2)] if m.group(2) else []) + regex.findall(suf, m.group(3))
+        want |= {(r.tweet_id, i, t) for i, t in enumerate(out)}
+    got = {tuple(r) for r in tweets.tweet_affix_tokens(spark, sf001).collect()}
+    assert got == want
