@@ -341,7 +341,7 @@ _TYPED_SQL = """
 typed AS (
   SELECT passenger_id,
     {survived} AS survived, {pclass} AS pclass, sex, {age} AS age, {fare} AS fare, embarked
-  FROM passengers
+  FROM {source}
 )"""
 
 
@@ -352,7 +352,20 @@ def _float_sql(c: str) -> str:
             f"THEN TRY_CAST({t} AS FLOAT) END")
 
 
-TYPED_SQL = _TYPED_SQL.format(**{c: _float_sql(c) for c in FLOAT_COLUMNS})
+TYPED_SQL = _TYPED_SQL.format(source="passengers", **{c: _float_sql(c) for c in FLOAT_COLUMNS})
+_CLEAN_SQL = """,
+clean AS (
+  SELECT * FROM typed WHERE survived IS NOT NULL AND pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL
+    AND fare IS NOT NULL AND embarked IS NOT NULL AND NOT isnan(survived) AND NOT isnan(pclass)
+    AND NOT isnan(age) AND NOT isnan(fare)
+)"""
+
+PASSENGER_SURVIVAL_RATES_SQL = "WITH distinct_rows AS (SELECT DISTINCT * FROM passengers)," + _TYPED_SQL.format(
+    source="distinct_rows", **{c: _float_sql(c) for c in FLOAT_COLUMNS}) + _CLEAN_SQL + """
+SELECT pclass, sex, count(*) AS n, count_if(survived = 1) AS n_survived, count_if(survived = 1) / count(*) AS rate,
+       avg(CAST(age AS DOUBLE)) AS mean_age, avg(CAST(fare AS DOUBLE)) AS mean_fare
+FROM clean GROUP BY pclass, sex
+"""
 
 PASSENGERS_NULL_PROFILE_SQL = "WITH" + TYPED_SQL + """,
 clean AS (

@@ -301,14 +301,18 @@ def tweet_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 TWEET_LATEST_VERSION_SQL = """
-SELECT tweet_id, arg_max(user_id, ingested_at) AS user_id, arg_max(handle, ingested_at) AS handle,
-       arg_max(created_at, ingested_at) AS created_at, max(ingested_at) AS ingested_at,
-       arg_max(lang, ingested_at) AS lang, arg_max(source, ingested_at) AS source,
-       arg_max(place, ingested_at) AS place, arg_max(retweets, ingested_at) AS retweets,
-       arg_max(text, ingested_at) AS text, count(*) AS n_deliveries, min(ingested_at) AS first_ingested_at
-FROM tweets GROUP BY tweet_id
+SELECT tweet_id, user_id, handle, created_at, ingested_at, lang, source, place, retweets, text,
+       n_deliveries, first_ingested_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at DESC) AS rn,
+         count(*) OVER (PARTITION BY tweet_id) AS n_deliveries,
+         min(ingested_at) OVER (PARTITION BY tweet_id) AS first_ingested_at
+  FROM tweets
+) WHERE rn = 1
 """
 
+TOKEN_SQL_PATTERN = r"[\p{L}\p{M}\p{N}]+(?:[''’-][\p{L}\p{M}\p{N}]+)*|[^\p{L}\p{M}\p{N} \t\n\r\f]"
+
 _CURRENT_SQL = """
 current AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at DESC) AS rn FROM tweets)
@@ -329,7 +333,7 @@ LANG_TOP_WORDS_SQL = "WITH" + _CURRENT_SQL + """,
 toks AS (
   SELECT tweet_id, lang,
          unnest(regexp_extract_all(text,
-           '[\\p{L}\\p{M}\\p{N}]+(?:[''’-][\\p{L}\\p{M}\\p{N}]+)*|[^\\p{L}\\p{M}\\p{N} \t\n\r\f]')) AS token
+           '""" + TOKEN_SQL_PATTERN + """')) AS token
   FROM current WHERE text IS NOT NULL
 ),
 words AS (
@@ -343,3 +347,56 @@ SELECT lang, word, n_tokens, n_docs, CAST(rnk AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY lang ORDER BY n_tokens DESC, word) AS rnk FROM counts
 ) WHERE rnk <= 20
 """
+
+
+MENTION_EDGES_SQL = "WITH" + _CURRENT_SQL + r""",
+m AS (
+  SELECT tweet_id, user_id,
+         lower(unnest(regexp_extract_all(text, '(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)*)', 1))) AS target
+  FROM current WHERE text IS NOT NULL
+),
+edges AS (
+  SELECT user_id, target, count(*) AS n_mentions, count(DISTINCT tweet_id) AS n_tweets FROM m GROUP BY user_id, target
+),
+h AS (
+  SELECT lower(handle) AS target, CASE WHEN count(DISTINCT user_id) = 1 THEN min(user_id) END AS target_user_id
+  FROM tweets GROUP BY lower(handle)
+)
+SELECT e.user_id, e.target, e.n_mentions, e.n_tweets, h.target_user_id FROM edges e LEFT JOIN h ON e.target = h.target
+"""
+
+TWEET_EXACT_DUPLICATES_SQL = "WITH" + _CURRENT_SQL + r""",
+n AS (
+  SELECT tweet_id, user_id, trim(regexp_replace(lower(text), '[ \t\n\r\f]+', ' ', 'g')) AS norm
+  FROM current WHERE text IS NOT NULL AND regexp_matches(text, '[^ \t\n\r\f]')
+)
+SELECT md5(norm) AS text_hash, count(*) AS n_tweets, count(DISTINCT user_id) AS n_users,
+       min(tweet_id) AS first_tweet_id, norm AS sample_text
+FROM n GROUP BY norm HAVING count(*) >= 2
+"""
+
+DAILY_OOV_RATE_SQL = "WITH" + _CURRENT_SQL + r""",
+toks AS (
+  SELECT lang, CAST(created_at AS DATE) AS day, unnest(regexp_extract_all(text, '""" + TOKEN_SQL_PATTERN + r"""')) AS token
+  FROM current WHERE text IS NOT NULL
+),
+w AS (SELECT day, lang, lower(regexp_replace(token, '[^\p{L}]', '', 'g')) AS word FROM toks)
+SELECT day, lang, count(*) AS n_tokens, count_if(v.word IS NULL) AS n_oov,
+       count_if(v.word IS NULL) / count(*) AS oov_share
+FROM w LEFT JOIN word_vectors v ON w.word = v.word
+WHERE w.word <> ''
+GROUP BY day, lang
+"""
+
+SENTENCE_LENGTH_HISTOGRAM_SQL = "WITH" + _CURRENT_SQL + r""",
+s AS (
+  SELECT tweet_id, lang, unnest(regexp_extract_all(text, '(?s).+?(?:[.!?]+[ \t\n\r\f]+|\z)')) AS piece
+  FROM current WHERE text IS NOT NULL
+),
+c AS (SELECT tweet_id, lang, len(regexp_extract_all(piece, '""" + TOKEN_SQL_PATTERN + r"""')) AS n FROM s)
+SELECT lang, CAST(n AS INTEGER) AS n_tokens, count(*) AS n_sentences, count(DISTINCT tweet_id) AS n_tweets
+FROM c WHERE n > 0 GROUP BY lang, n
+"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in TABLES)
