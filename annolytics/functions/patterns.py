@@ -26,7 +26,7 @@ TOKEN_TRAILING_WS = "(?:" + TOKEN + ")" + WS_CLASS + "*"
 NOT_LETTER = r"[^\p{L}]"
 
 # Leading or trailing white space, for trimming with regexp_replace.
-EDGE_WS = r"^[ \t\n\r\f]+|[ \t\n\r\f]+$"
+EDGE_WS = r"^[ \t\n\r\f]+|[ \t\n\r\f]+\z"
 
 # A hashtag: '#' at the start or after a non-word character, then a maximal run.
 HASHTAG = r"(?:^|[^\p{L}\p{M}\p{N}_])#([\p{L}\p{M}\p{N}_]+)"

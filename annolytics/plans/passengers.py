@@ -393,3 +393,7 @@ SELECT passenger_id, CAST(bucket AS INTEGER) AS bucket, bucket < 80 AS is_train
   FROM clean
 )
 """
+
+PASSENGERS_TYPED_SQL = "WITH" + TYPED_SQL + "\nSELECT * FROM typed\n"
+
+PASSENGERS_COMPLETE_ROWS_SQL = "WITH" + TYPED_SQL + _CLEAN_SQL + "\nSELECT * FROM clean\n"

@@ -400,3 +400,50 @@ FROM c WHERE n > 0 GROUP BY lang, n
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in TABLES)
+
+_WORDS_SQL = r""",
+toks AS (
+  SELECT tweet_id, user_id, created_at, unnest(regexp_extract_all(text, '""" + TOKEN_SQL_PATTERN + r"""')) AS token
+  FROM current WHERE text IS NOT NULL
+),
+words AS (
+  SELECT * FROM (
+    SELECT tweet_id, user_id, created_at, lower(regexp_replace(token, '[^\p{L}]', '', 'g')) AS word FROM toks
+  ) WHERE word <> ''
+)"""
+
+USER_VOCABULARY_PROFILE_SQL = "WITH" + _CURRENT_SQL + _WORDS_SQL + r""",
+tokstats AS (
+  SELECT user_id, count(*) AS n_tokens, count(DISTINCT w.word) AS n_words, count_if(v.word IS NULL) AS n_oov
+  FROM words w LEFT JOIN word_vectors v ON w.word = v.word GROUP BY user_id
+),
+users AS (
+  SELECT user_id, handle, n_tweets FROM (
+    SELECT user_id, handle, count(*) OVER (PARTITION BY user_id) AS n_tweets,
+           row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, tweet_id DESC) AS rn
+    FROM current
+  ) WHERE rn = 1
+)
+SELECT u.user_id, u.handle, u.n_tweets, coalesce(t.n_tokens, 0) AS n_tokens, coalesce(t.n_words, 0) AS n_words,
+       CASE WHEN coalesce(t.n_tokens, 0) > 0 THEN t.n_oov / t.n_tokens END AS oov_share
+FROM users u LEFT JOIN tokstats t ON u.user_id = t.user_id
+"""
+
+OOV_WORD_COUNTS_SQL = "WITH" + _CURRENT_SQL + _WORDS_SQL + r"""
+SELECT w.word, count(*) AS n_tokens, count(DISTINCT tweet_id) AS n_tweets, count(DISTINCT user_id) AS n_users,
+       min(created_at) AS first_seen
+FROM words w LEFT JOIN word_vectors v ON w.word = v.word WHERE v.word IS NULL GROUP BY w.word
+"""
+
+USER_TFIDF_TERMS_SQL = "WITH" + _CURRENT_SQL + _WORDS_SQL + r""",
+tf AS (SELECT user_id, word, count(*) AS tf FROM words GROUP BY user_id, word),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+u AS (SELECT count(DISTINCT user_id) AS n FROM tf),
+scored AS (
+  SELECT tf.user_id, tf.word, tf.tf, df.df, tf.tf * (ln((u.n + 1) / (df.df + 1)) + 1) AS score
+  FROM tf JOIN df ON tf.word = df.word CROSS JOIN u
+)
+SELECT user_id, CAST(rnk AS INTEGER) AS rank, word, tf, df, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, word) AS rnk FROM scored
+) WHERE rnk <= 10
+"""
