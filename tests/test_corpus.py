@@ -64,3 +64,26 @@ def test_tagger_scores_and_reload(spark, sf001, tmp_out):
     a = E.predict_tags(model, rows).select("file_id", "first_line", "token_idx", "predicted")
     b = E.predict_tags(reloaded, rows).select("file_id", "first_line", "token_idx", F.col("predicted").alias("p2"))
     assert a.join(b, ["file_id", "first_line", "token_idx"]).where("predicted <> p2").count() == 0
+
+
+def test_gold_chunks_match_python_rule(spark, sf001):
+    want = set()
+    for s in C.conll_sentences(spark, sf001).collect():
+        chunk_idx, cur = -1, None
+        for i, (tok, lab) in enumerate(zip(s.tokens, s.labels)):
+            typ = lab[2:] if lab[:2] in ("B-", "I-") and len(lab) > 2 else None
+            if typ is None:
+                cur = None
+                continue
+            if lab.startswith("B-") or cur is None or cur[0] != typ:
+                chunk_idx += 1
+                cur = [typ, chunk_idx, i, i, [tok]]
+            else:
+                cur[3] = i
+                cur[4].append(tok)
+            if i == len(s.tokens) - 1 or not (s.labels[i + 1].startswith("I-") and s.labels[i + 1][2:] == typ):
+                want.add((s.file_id, s.first_line, cur[0], cur[1], cur[2], cur[3], " ".join(cur[4])))
+                cur = None
+    got = {(r.file_id, r.first_line, r.type, r.chunk_idx, r.first_token, r.last_token, r.text)
+           for r in C.conll_gold_chunks(spark, sf001).collect()}
+    assert got == want and len(got) > 0
