@@ -90,3 +90,15 @@ def test_stage_extraction_matches_brute_force(spark, sf001):
         for b, e, c in _brute_force(r.text, rules[0]):
             want.add((r.note_id, b, e, c))
     assert got == want and len(got) > 0
+
+
+def test_all_rule_matches_match_brute_force(spark, sf001):
+    got = {(r.note_id, r.rule_id, r.begin, r.end, r.chunk) for r in N.note_rule_entities(spark, sf001).collect()}
+    rules = R.accepted_rules(N.read_table(spark, sf001, "entity_rules"))
+    want = set()
+    notes = N.current_notes(spark, sf001).where(F.col("text").isNotNull()).collect()
+    for rule in rules:
+        for r in notes:
+            for b, e, c in _brute_force(r.text, rule):
+                want.add((r.note_id, rule["rule_id"], b, e, c))
+    assert got == want and len({g[1] for g in got}) > 3
