@@ -87,3 +87,25 @@ def test_gold_chunks_match_python_rule(spark, sf001):
     got = {(r.file_id, r.first_line, r.type, r.chunk_idx, r.first_token, r.last_token, r.text)
            for r in C.conll_gold_chunks(spark, sf001).collect()}
     assert got == want and len(got) > 0
+
+
+def test_mention_ranks_match_a_window(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    got = C.conll_entity_mentions(spark, sf001)
+    w = Window.partitionBy("type").orderBy(F.col("n_mentions").desc(), F.col("text"))
+    want = got.drop("rank").withColumn("rank", F.row_number().over(w).cast("int"))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_rank_within_groups_spans_partitions(spark):
+    from annolytics.operators.ranking import rank_within_groups
+
+    rows = [("a" if i % 3 else "b", i % 17, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    got = rank_within_groups(df, ["g"], ["v", "id"], [True, False], partitions=7)
+    for g in ("a", "b"):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        want = {r[2]: i + 1 for i, r in enumerate(mine)}
+        assert {r.id: r.rank for r in got.where(f"g = '{g}'").collect()} == want
