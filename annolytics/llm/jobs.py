@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.llm.decontamination import find_benchmark_passages
 from annolytics.llm.mixing import mix_sources
+from annolytics.llm.personal_data import find_personal_data
+from annolytics.llm.secret_scan import find_secrets
 from annolytics.llm.sharding import assign_shards
 from annolytics.sources.tables import read_table
 
@@ -30,3 +32,31 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", "n_items",
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_report(found: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the given kinds, a digest of their spans, and all spans, per document."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, kinds),
+        F.sha2(_listed(F.filter(spans, lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
+        _listed(F.col(spans)).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts, positions and a digest."""
+    found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    return _span_report(found, "secrets", ("assign", "access", "hex"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, positions and a digest."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_report(found, "personal", ("email", "ip", "card", "phone"))
