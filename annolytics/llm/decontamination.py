@@ -16,12 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annolytics.llm.joins import broadcast_if_small, listed
 from annolytics.llm.text import plain_words
 from annolytics.session import checkpoint_root
 
-#: Largest set that is broadcast; about 200 MB.  Larger sets meet the documents in a shuffled join.
-BROADCAST_ROWS = 2_000_000
-
 #: A word before lower-casing, and what stands between words.
 RAW_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -38,10 +36,6 @@ def _folded(text: Column) -> Column:
     return F.concat(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), BETWEEN, " ")), F.lit(" "))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``gram, length, items``: each distinct window with the ids of the items that hold it.
 
@@ -84,18 +78,18 @@ def find_benchmark_passages(
                 (F.greatest(F.size("_own") - 1, F.lit(0)) * block + last).cast("long").alias("n_words"),
                 F.concat(F.array(F.lit("")), "_own").alias("_own"))
         .select(id_col, "text_hash", "_row", "n_words", F.explode("_own").alias("_block"))
-        .join(_small(blocks), "_block")
+        .join(broadcast_if_small(blocks), "_block")
         .groupBy("_row").agg(
             F.first(id_col).alias(id_col), F.first("text_hash").alias("text_hash"), F.first("n_words").alias("n_words"),
             F.max(F.col("_block") != "").alias("_suspect"))
         .drop("_row").checkpoint())
 
     # Pass 2, over the suspects.  Rows with equal id and text are searched once.
-    suspects = seen.where("_suspect").select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    searched = docs.select(id_col, "text", F.xxhash64("text").alias("text_hash")).join(
-        suspects, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_semi"
-    ).dropDuplicates([id_col, "text_hash"]).select(id_col, "text_hash", plain_words(F.col("text")).alias("_words"))
-    known, hits = _small(grams), None
+    suspects = seen.where("_suspect").select(id_col, "text_hash").distinct().checkpoint()
+    searched = listed(docs.select(id_col, "text"), suspects, "left_semi", id_col).withColumn(
+        "text_hash", F.xxhash64("text")).dropDuplicates([id_col, "text_hash"]).select(
+        id_col, "text_hash", plain_words(F.col("text")).alias("_words"))
+    known, hits = broadcast_if_small(grams), None
     for n in lengths:
         found = searched.select(id_col, "text_hash", _windows(F.col("_words"), n).alias("_own")).select(
             id_col, "text_hash", F.posexplode("_own").alias("start", "gram")).join(
@@ -133,12 +127,12 @@ def remove_benchmark_passages(
     Drops every document with a hit, or with ``whole_documents=False`` cuts the
     hit words, and what stands between them, out of the text.
     """
-    found = find_benchmark_passages(docs, benchmark, window, id_col).where("n_hit > 0").select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")).dropDuplicates(
-        ["_id", "_hash"])
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    hit = find_benchmark_passages(docs, benchmark, window, id_col).where("n_hit > 0").dropDuplicates(
+        [id_col, "text_hash"]).select(id_col, "text_hash", "spans").checkpoint()
     if whole_documents:
-        return docs.join(found, same, "left_anti")
+        return listed(docs, hit, "left_anti", id_col)
+    found = hit.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
     between, words = F.split(docs["text"], RAW_WORD), F.regexp_extract_all(docs["text"], F.lit(RAW_WORD), F.lit(0))
     hit = F.transform("_words", lambda _, i: F.exists("_spans", lambda s: (s["start"] <= i) & (i < s["end"])))
     kept = F.concat(

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.llm.decontamination import find_benchmark_passages
+from annolytics.llm.language_model import score_texts
 from annolytics.llm.mixing import mix_sources
+from annolytics.llm.near_duplicates import near_duplicate_groups
 from annolytics.llm.personal_data import find_personal_data
+from annolytics.llm.quality import score_quality
 from annolytics.llm.secret_scan import find_secrets
 from annolytics.llm.sharding import assign_shards
 from annolytics.sources.tables import read_table
@@ -60,3 +63,25 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, positions and a digest."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     return _span_report(found, "personal", ("email", "ip", "card", "phone"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under counts of nine tenths of all documents.
+
+    ``held_out`` marks those that the model hasn't seen: a checksum of the id
+    chooses them, and so are documents without an id.
+    """
+    remainder = "coalesce(crc32(cast(doc_id as string)) % 10, 0)"
+    return score_texts(read_table(spark, data_dir, "documents"), learn=f"{remainder} != 0").select(
+        "doc_id", F.expr(f"{remainder} = 0").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, named for its smallest id."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_members")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document, its language's threshold, and whether the document is kept."""
+    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")).select(
+        "doc_id", "lang", "perplexity", "threshold", "repeats", "keep")
