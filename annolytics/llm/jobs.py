@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.llm.decontamination import find_benchmark_passages
+from annolytics.llm.hamming_search import nearest_codes, sign_code
 from annolytics.llm.language_model import score_texts
 from annolytics.llm.mixing import mix_sources
 from annolytics.llm.near_duplicates import near_duplicate_groups
@@ -85,3 +86,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document, its language's threshold, and whether the document is kept."""
     return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")).select(
         "doc_id", "lang", "perplexity", "threshold", "repeats", "keep")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors nearest in sign code to every vector whose id is a multiple of 100."""
+    codes = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.where("id % 100 = 0")).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "distance")
