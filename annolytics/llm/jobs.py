@@ -14,6 +14,8 @@ from annolytics.llm.personal_data import find_personal_data
 from annolytics.llm.quality import score_quality
 from annolytics.llm.secret_scan import find_secrets
 from annolytics.llm.sharding import assign_shards
+from annolytics.llm.warc import assemble_captures, read_records, write_archives
+from annolytics.session import scratch_dir
 from annolytics.sources.tables import read_table
 
 
@@ -93,3 +95,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.where("id % 100 = 0")).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "distance")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
+    """Writes all pages to archives and reads them back: payload and place of storage of every page.
+
+    ``archives`` is a new folder; by default one below ``spark.checkpoint.dir``.
+    """
+    archives = archives or scratch_dir(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), archives)
+    notes = F.when(F.col("type") == "metadata", F.str_to_map(F.decode("payload", "UTF-8"), F.lit("\r\n"), F.lit(": ")))
+    stored = F.when(F.col("type") == "response", F.struct(
+        F.octet_length("payload").alias("size"), F.sha2("payload", 256).alias("digest")))
+    records = read_records(spark, archives).select(
+        "record_id", "concurrent_to", "type", F.regexp_replace("digest", "^sha256:", "").alias("digest"),
+        notes.alias("notes"), stored.alias("stored"))
+    note = F.col("metadata.notes")
+    return assemble_captures(records).select(
+        note["page-id"].cast("long").alias("page_id"),
+        F.coalesce("response.stored.size", note["payload-bytes"]).cast("long").alias("payload_bytes"),
+        F.coalesce("response.stored.digest", "response.digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"), note["refers-to-page"].cast("long").alias("refers_to"))
