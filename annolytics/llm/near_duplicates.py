@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from annolytics.functions.shipping import pickle_by_value
 from annolytics.llm.hashing import ODD, chunked, encoded, mix, times_odd, word_hashes
-from annolytics.llm.joins import broadcast_if_small, listed
+from annolytics.llm.joins import broadcast_if_small, listed, stored
 from annolytics.session import checkpoint_root
 
 SHINGLE, BANDS, BAND_ROWS = 5, 20, 6
@@ -121,14 +121,13 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
 
 def connected(links: DataFrame) -> DataFrame:
     """``node, group`` of all nodes in ``links``; a group is named for its smallest node."""
-    both = links.select("a", "b").union(links.select("b", "a")).checkpoint()
-    groups = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("group")).checkpoint()
+    both = links.select("a", "b").union(links.select("b", "a"))
+    groups = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("group")), "groups")
     while True:
-        near = both.join(groups, both["b"] == groups["node"]).groupBy("a").agg(F.min("group").alias("_near"))
-        lower = groups.join(near, groups["node"] == near["a"]).select(
-            "node", F.col("group").alias("_old"), F.least("group", "_near").alias("group"))
-        up = groups.select(F.col("node").alias("_at"), F.col("group").alias("_up"))
-        moved = lower.join(up, F.col("group") == F.col("_at")).select("node", "_old", F.least("group", "_up").alias("group")).checkpoint()
+        near = both.join(groups, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("group").alias("_near"))
+        lower = groups.join(near, "node").select("node", F.col("group").alias("_old"), F.least("group", "_near").alias("_new"))
+        up = groups.select(F.col("node").alias("_new"), F.col("group").alias("_up"))
+        moved = stored(lower.join(up, "_new").select("node", F.least("_new", "_up").alias("group"), "_old"), "groups")
         groups = moved.select("node", "group")
         if moved.where("_old != group").isEmpty():
             return groups
@@ -177,39 +176,34 @@ def _linked(docs: DataFrame, nodes: DataFrame, similarity: float, id_col: str) -
     texts = docs.select(id_col, "text").join(
         match, docs[id_col].eqNullSafe(match["_id"]) & (F.xxhash64(docs["text"]) == match["_hash"])).select("node", "text")
 
-    links = spark.createDataFrame([], "a binary, b binary")
-    tested, groups = links, spark.createDataFrame([], "node binary, group binary")
+    links = tested = spark.createDataFrame([], "a binary, b binary")
+    groups, n_members = spark.createDataFrame([], "node binary, group binary"), members.count()
     for turn in range(LEADER_ROUNDS + 1):
-        # Buckets whose members are still in several groups.
+        # Buckets whose members are still in several groups, and their largest groups.
         grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
-        open_buckets = grouped.groupBy("bucket").agg(
-            F.min("group").alias("_low"), F.max("group").alias("_high"), F.count(F.lit(1)).alias("_n"),
-            F.min(F.struct(F.xxhash64(F.lit(turn), "node"), F.col("node").alias("b"), F.col("group").alias("_b"))).alias("_lead")
-        ).where("_low != _high")
-        if turn < LEADER_ROUNDS:
-            pairs = grouped.join(open_buckets, "bucket").select("node", "group", "_lead.b", "_lead._b")
+        largest = F.max(F.struct(F.col("_n").alias("n"), "group"))
+        members = stored(grouped.join(
+            grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("_n")).groupBy("bucket").agg(
+                F.sum("_n").alias("_all"), largest.alias("_main")).where("_main.n < _all"), "bucket").select(
+            "bucket", "node", "group", "_all", (F.col("group") != F.col("_main.group")).alias("_apart")), "buckets")
+        work = members.where("_apart").agg(F.sum("_all")).first()[0]
+        if not work:
+            break
+        last = turn == LEADER_ROUNDS or work <= n_members
+        if last:
+            others = members.select("bucket", F.col("node").alias("b"), F.col("group").alias("_b"))
+            pairs = members.where("_apart").join(others, "bucket")
         else:
-            left = grouped.join(open_buckets.select("bucket"), "bucket")
-            pairs = left.join(left.select("bucket", F.col("node").alias("b"), F.col("group").alias("_b")), "bucket")
-        pairs = pairs.where(F.col("group") != F.col("_b")).select(
-            F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty():
-            if turn >= LEADER_ROUNDS - 1:
-                break
-            continue
+            leaders = members.groupBy("bucket").agg(
+                F.min(F.struct(F.xxhash64(F.lit(turn), "node"), F.col("node").alias("b"), F.col("group").alias("_b"))).alias("_l"))
+            pairs = members.join(leaders, "bucket").select("node", "group", "_l.b", "_l._b")
+        pairs = stored(pairs.where(F.col("group") != F.col("_b")).select(
+            F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().join(
+            tested, ["a", "b"], "left_anti"), "pairs")
         tested = tested.union(pairs)
-        links = links.union(similar_pairs(pairs, texts, similarity).checkpoint())
+        links = links.union(stored(similar_pairs(pairs, texts, similarity), "links"))
         groups = connected(links)
+        members = members.select("bucket", "node")
+        if last:
+            break
     return groups
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, same columns."""
-    found = near_duplicate_groups(docs, similarity).checkpoint()
-    kept = listed(docs, found.where("not first").select("doc_id", "text_hash").distinct().checkpoint(), "left_anti")
-    repeated = found.where("first").groupBy("doc_id", "text_hash").count().where("count > 1").checkpoint()
-    if repeated.isEmpty():
-        return kept
-    return listed(kept, repeated, "left_anti").unionByName(
-        listed(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
