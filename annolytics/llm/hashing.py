@@ -8,8 +8,8 @@ import numpy as np
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
-#: Bytes of text hashed at a time; a longer text stands alone.
-CHUNK = 2_000_000
+#: Bytes and texts hashed at a time; a longer text stands alone.
+CHUNK, CHUNK_TEXTS = 500_000, 50_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,7 +33,7 @@ def chunked(texts: list[bytes]) -> Iterator[list[bytes]]:
     """Consecutive texts of about ``CHUNK`` bytes together."""
     part, size = [], 0
     for text in texts:
-        if part and size + len(text) > CHUNK:
+        if part and (size + len(text) > CHUNK or len(part) == CHUNK_TEXTS):
             yield part
             part, size = [], 0
         part.append(text)
@@ -59,4 +59,5 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(inside)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     values = (data[inside].astype(np.uint64) + np.uint64(1)) * powers[place]
     hashes = mix(np.add.reduceat(values, np.cumsum(lengths) - lengths))
-    return np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right"), hashes
+    upto = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return np.repeat(np.arange(len(texts)), np.diff(upto, prepend=0)), hashes

@@ -31,8 +31,11 @@ from annolytics.session import checkpoint_root
 SHINGLE, BANDS, BAND_ROWS = 5, 20, 6
 REGISTERS = BANDS * BAND_ROWS
 
-#: Pairs of texts compared at a time, and rounds in which buckets are compared with a leader.
-PAIRS, LEADER_ROUNDS = 200, 6
+#: Pairs of texts compared at a time.
+PAIRS = 200
+
+#: Rounds in which buckets are compared with a leader.  They end early if few pairs per entry of a bucket are left.
+LEADER_ROUNDS, PAIRS_PER_MEMBER = 6, 4
 
 #: A-Z lowered; other ASCII but letters and digits become spaces.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -49,24 +52,32 @@ def shingles(folded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return doc[whole], mix(total[whole])
 
 
+def counted(doc: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the distinct shingles of each document, and how often each occurs.
+
+    A key is 16 bits of document number and 48 bits of hash.
+    """
+    keys = np.sort((doc.astype(np.uint64) << np.uint64(48)) | (shingle >> np.uint64(16)))
+    new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[new], np.diff(new, append=len(keys))
+
+
 def signatures(doc: np.ndarray, shingle: np.ndarray, n_docs: int) -> np.ndarray:
     """ProbMinHash registers of each document: the hash of the shingle that arrived first."""
-    order = np.lexsort((shingle, doc))
-    doc, shingle = doc[order], shingle[order]
-    new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1])])) if len(doc) else order
-    weight = np.diff(np.append(new, len(doc))).astype(np.float64)
-    doc, shingle, time, step = doc[new], shingle[new], np.zeros(len(new)), 0
+    keys, weight = counted(doc, shingle)
+    doc, shingle = (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64(2**48 - 1)
+    time, step = np.zeros(len(doc)), 0
     first, winner = np.full(n_docs * REGISTERS, np.inf), np.zeros(n_docs * REGISTERS, np.uint64)
     while len(doc):
         step += 1
         draw = mix(shingle + times_odd(step))
         time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weight
-        at = doc * REGISTERS + (mix(draw) % np.uint64(REGISTERS)).astype(np.int64)
-        early = np.flatnonzero(time < first[at])
-        early = early[np.argsort(-time[early], kind="stable")]  # the earliest is written last
-        first[at[early]], winner[at[early]] = time[early], shingle[early]
+        at = doc * REGISTERS + ((mix(draw) >> np.uint64(32)) * np.uint64(REGISTERS) >> np.uint64(32)).astype(np.int64)
+        np.minimum.at(first, at, time)
+        won = np.flatnonzero(time == first[at])
+        winner[at[won]] = shingle[won]
         # A shingle stops once it is later than all registers of its document.
-        more = time < first.reshape(n_docs, REGISTERS).max(axis=1)[doc]
+        more = np.flatnonzero(time < first.reshape(n_docs, REGISTERS).max(axis=1)[doc])
         doc, shingle, weight, time = doc[more], shingle[more], weight[more], time[more]
     return winner.reshape(n_docs, REGISTERS)
 
@@ -91,15 +102,11 @@ def _sketch_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 def jaccard(left: list[bytes], right: list[bytes]) -> np.ndarray:
     """Jaccard similarity of the shingle sets of each pair."""
-    sets, n = [], len(left)
-    for side in (left, right):
-        pair, shingle = shingles(side)
-        own, first = np.unique(mix(shingle + pair.astype(np.uint64) * ODD), return_index=True)
-        sets.append((own, pair[first]))
-    (a, in_a), (b, in_b) = sets
-    _, at, _ = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = np.bincount(in_a[at], minlength=n)
-    return shared / np.maximum(np.bincount(in_a, minlength=n) + np.bincount(in_b, minlength=n) - shared, 1)
+    (a, _), (b, _) = (counted(*shingles(side)) for side in (left, right))
+    both = np.sort(np.concatenate([a, b]))
+    total, shared = (np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(left))
+                     for keys in (both, both[1:][both[1:] == both[:-1]]))
+    return shared / np.maximum(total - shared, 1)
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -189,7 +196,7 @@ def _linked(docs: DataFrame, nodes: DataFrame, similarity: float, id_col: str) -
         work = members.where("_apart").agg(F.sum("_all")).first()[0]
         if not work:
             break
-        last = turn == LEADER_ROUNDS or work <= n_members
+        last = turn == LEADER_ROUNDS or work <= PAIRS_PER_MEMBER * n_members
         if last:
             others = members.select("bucket", F.col("node").alias("b"), F.col("group").alias("_b"))
             pairs = members.where("_apart").join(others, "bucket")
@@ -207,3 +214,14 @@ def _linked(docs: DataFrame, nodes: DataFrame, similarity: float, id_col: str) -
         if last:
             break
     return groups
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, same columns."""
+    found = near_duplicate_groups(docs, similarity).checkpoint()
+    kept = listed(docs, found.where("not first").select("doc_id", "text_hash").distinct().checkpoint(), "left_anti")
+    repeated = found.where("first").groupBy("doc_id", "text_hash").count().where("count > 1").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    return listed(kept, repeated, "left_anti").unionByName(
+        listed(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
