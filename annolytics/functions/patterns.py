@@ -28,8 +28,9 @@ NOT_LETTER = r"[^\p{L}]"
 # Leading or trailing white space, for trimming with regexp_replace.
 EDGE_WS = r"^[ \t\n\r\f]+|[ \t\n\r\f]+\z"
 
-# A hashtag: '#' at the start or after a non-word character, then a maximal run.
-HASHTAG = r"(?:^|[^\p{L}\p{M}\p{N}_])#([\p{L}\p{M}\p{N}_]+)"
+# A hashtag: '#' at the start or after anything but a letter, digit or underscore, then a maximal run.
+# An emoji may end in a combining mark, so marks don't count as part of a word before '#'.
+HASHTAG = r"(?:^|[^\p{L}\p{N}_])#([\p{L}\p{M}\p{N}_]+)"
 
 # A mention: '@' at the start or after a character outside [A-Za-z0-9_].
 MENTION = r"(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)*)"

@@ -7,91 +7,69 @@ same sentence; likewise ``suffix`` after it; and no ``exclude`` entry occurs
 within ``context_chars`` on either side.  Entries match whole words (not next
 to a letter or digit), ignoring case, and may be phrases.
 
-Offsets of matches come from a tiling pattern: ``(R)|(?s:.)+?(?=R|\\z)``
-splits a sentence into pieces that are either a match of R or a run of text
-up to the next match, in the same leftmost, non-overlapping order as a scan
-with R.  Prefix sums of the piece lengths (code points) give each match's
-offsets, all inside one projection over the sentence rows.
+The matches of a rule and the text between them alternate, so prefix sums of
+their lengths (code points) give each match's offsets, all inside one
+projection over the sentence rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annolytics.functions.shipping import pickle_by_value
 from annolytics.operators.text import _prefix_sums
 
-pickle_by_value(__name__)
+#: Rules applied in one projection; more are applied in several.
+RULES_AT_ONCE = 200
 
-MAX_RULES = 10_000
-
-
-def rule_problem(regex: str | None, prefix, suffix, exclude, context_chars) -> str | None:
-    """The first failed check of one rule, or None when the rule is usable."""
-    import regex as re_
 
+def pattern_problem(spark: SparkSession, regex: str) -> str | None:
+    """Why a pattern can't be used, as the engine that runs the rules sees it; None if it can."""
     try:
-        compiled = re_.compile(regex)
-    except (re_.error, TypeError):
+        found = spark.sparkContext._jvm.java.util.regex.Pattern.compile(regex).matcher("").find()
+    except IllegalArgumentException:
         return "bad_regex"
-    if compiled.search("") is not None:
-        return "empty_match"
-    if context_chars is None or context_chars < 0:
-        return "negative_window"
-    for words in (prefix, suffix, exclude):
-        for w in (list(words) if words is not None else []):
-            if w is None or str(w).strip(" \t\n\r\f") == "":
-                return "blank_word"
-    return None
-
-
-def _validate_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        reasons = [
-            rule_problem(r.regex, r.prefix, r.suffix, r.exclude, r.context_chars)
-            for r in pdf.itertuples(index=False)
-        ]
-        yield pd.DataFrame({
-            "rule_id": pdf["rule_id"],
-            "entity": pdf["entity"],
-            "valid": [x is None for x in reasons],
-            "reason": reasons,
-        })
+    return "empty_match" if found else None
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:
     """One row per rule: rule_id, entity, valid, reason (null when valid).
 
-    Compiling a pattern is per-rule Python work on Arrow batches; checks run in
-    order bad_regex, empty_match, negative_window, blank_word.
+    Checks run in order bad_regex, empty_match, negative_window, blank_word.
     """
-    return rules.select("rule_id", "entity", "regex", "prefix", "suffix", "exclude", "context_chars").mapInPandas(
-        _validate_batches, "rule_id long, entity string, valid boolean, reason string")
+    spark = rules.sparkSession
+    patterns = (r.regex for r in rules.select("regex").where("regex is not null").distinct().toLocalIterator())
+    problems = [(p, why) for p in patterns if (why := pattern_problem(spark, p))]
+    known = spark.createDataFrame(problems, "_regex string, _why string")
+    words = F.concat(*[F.coalesce(c, F.array().cast("array<string>")) for c in ("prefix", "suffix", "exclude")])
+    blank = F.exists(words, lambda w: F.coalesce(F.regexp_replace(w, "[ \\t\\n\\r\\f]", ""), F.lit("")) == "")
+    reason = (
+        F.when(F.col("regex").isNull(), "bad_regex")
+        .when(F.col("_why").isNotNull(), F.col("_why"))
+        .when(F.coalesce(F.col("context_chars") < 0, F.lit(True)), "negative_window")
+        .when(blank, "blank_word"))
+    return rules.join(known, F.col("regex") == F.col("_regex"), "left").select(
+        "rule_id", "entity", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def accepted_rules(rules: DataFrame) -> list[dict]:
-    """The accepted rules as plain values, to compile into a query plan.
-
-    Rules are configuration: a few rows whose patterns become expressions of
-    the plan, so they are read on the driver, with a bound on their number.
-    """
+    """The accepted rules as plain values: their patterns become expressions of the query plan."""
     checked = validate_rules(rules).where("valid").select("rule_id")
-    rows = rules.join(checked, "rule_id", "left_semi").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} extraction rules")
+    rows = rules.join(checked, "rule_id", "left_semi").collect()
     return [r.asDict(recursive=True) for r in sorted(rows, key=lambda r: r.rule_id)]
 
 
 def _word_pattern(words: Sequence[str]) -> str | None:
+    """Finds one of ``words`` in a window that shows one more character on either side."""
     words = [w for w in (words or []) if w and w.strip(" \t\n\r\f")]
     if not words:
         return None
     alts = "|".join(r"\Q" + w.replace(r"\E", r"\E\\E\Q") + r"\E" for w in sorted(set(words), key=lambda w: (-len(w), w)))
-    return r"(?iu)(?<![\p{L}\p{N}])(?:" + alts + r")(?![\p{L}\p{N}])"
+    return r"(?isu)(?<=.)(?<![\p{L}\p{N}])(?:" + alts + r")(?![\p{L}\p{N}])(?=.)"
 
 
 def rule_matches(sentence: Column, rule: dict) -> Column:
@@ -101,20 +79,22 @@ def rule_matches(sentence: Column, rule: dict) -> Column:
     exclusive.
     """
     regex = rule["regex"]
-    tiling = "(" + regex + r")|(?s:.)+?(?=(?:" + regex + r")|\z)"
-    pieces = F.regexp_extract_all(sentence, F.lit(tiling), 0)
-    hits = F.regexp_extract_all(sentence, F.lit(tiling), 1)
+    hits = F.regexp_extract_all(sentence, F.lit(regex), F.lit(0))
+    between = F.split(sentence, regex, -1)
+    pieces = F.flatten(F.zip_with(between, hits, lambda gap, hit: F.array(F.coalesce(gap, F.lit("")), F.coalesce(hit, F.lit("")))))
     starts = _prefix_sums(F.transform(pieces, lambda p: F.length(p)))
-    zipped = F.arrays_zip(pieces.alias("piece"), hits.alias("hit"), starts.alias("start"))
+    zipped = F.transform(hits, lambda hit, i: F.struct(
+        hit.alias("piece"), hit.alias("hit"), F.get(starts, 2 * i + 1).alias("start")))
     cc = int(rule["context_chars"])
     pre, suf, exc = _word_pattern(rule["prefix"]), _word_pattern(rule["suffix"]), _word_pattern(rule["exclude"])
+    padded = F.concat(F.lit(" "), sentence, F.lit(" "))
 
     def before(z: Column) -> Column:
         lo = F.greatest(z["start"] - cc, F.lit(0))
-        return F.substring(sentence, lo + 1, z["start"] - lo)
+        return F.substring(padded, lo + 1, z["start"] - lo + 2)
 
     def after(z: Column) -> Column:
-        return F.substring(sentence, z["start"] + F.length(z["piece"]) + 1, cc)
+        return F.substring(padded, z["start"] + F.length(z["piece"]) + 1, F.lit(cc + 2))
 
     def keep(z: Column) -> Column:
         cond = z["hit"] != ""
@@ -142,10 +122,13 @@ def extract(sentences: DataFrame, keys: Sequence[str], rules: list[dict]) -> Dat
     """All kept matches of all rules over sentence rows (``keys, sent_idx, begin, sentence``).
 
     Returns ``keys, sent_idx, rule_id, entity, begin, end, chunk`` with
-    offsets into the original text, ``end`` inclusive.  All rules are applied
-    in one projection, so the sentences are read once.
+    offsets into the original text, ``end`` inclusive.  Up to ``RULES_AT_ONCE``
+    rules are applied in one projection, so the sentences are read once.
     """
     keys = list(keys)
+    if len(rules) > RULES_AT_ONCE:
+        groups = [rules[i:i + RULES_AT_ONCE] for i in range(0, len(rules), RULES_AT_ONCE)]
+        return reduce(DataFrame.union, [extract(sentences, keys, g) for g in groups])
     if rules:
         found = F.concat(*[rule_matches(F.col("sentence"), r) for r in rules])
     else:

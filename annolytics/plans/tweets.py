@@ -322,7 +322,7 @@ current AS (
 HASHTAG_DAILY_COUNTS_SQL = "WITH" + _CURRENT_SQL + """,
 uses AS (
   SELECT tweet_id, user_id, CAST(created_at AS DATE) AS day,
-         lower(unnest(regexp_extract_all(text, '(?:^|[^\\p{L}\\p{M}\\p{N}_])#([\\p{L}\\p{M}\\p{N}_]+)', 1))) AS tag
+         lower(unnest(regexp_extract_all(text, '(?:^|[^\\p{L}\\p{N}_])#([\\p{L}\\p{M}\\p{N}_]+)', 1))) AS tag
   FROM current WHERE text IS NOT NULL
 )
 SELECT day, tag, count(*) AS n_uses, count(DISTINCT tweet_id) AS n_tweets, count(DISTINCT user_id) AS n_users

@@ -111,3 +111,12 @@ def test_affix_tokens_match_python_on_table(spark, sf001):
         want |= {(r.tweet_id, i, t) for i, t in enumerate(out)}
     got = {tuple(r) for r in tweets.tweet_affix_tokens(spark, sf001).collect()}
     assert got == want
+
+
+def test_hashtag_after_an_emoji_with_a_combining_mark(spark):
+    from pyspark.sql import functions as F
+
+    from annolytics.functions.patterns import HASHTAG
+
+    df = spark.createDataFrame([("❤️#peace a#no _#no é#no #yes",)], "text string")
+    assert df.select(F.regexp_extract_all("text", F.lit(HASHTAG), 1)).first()[0] == ["peace", "yes"]
