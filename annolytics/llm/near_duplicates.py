@@ -100,29 +100,48 @@ def _sketch_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"content": content, "bands": keys}, index=texts.index)
 
 
+def shingle_sets(texts: list[bytes]) -> list[bytes]:
+    """The sorted distinct shingles of each text, eight bytes each."""
+    keys, _ = counted(*shingles(texts))
+    ends = np.cumsum(np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(texts)))
+    return [part.tobytes() for part in np.split(keys & np.uint64(2**48 - 1), ends[:-1])]
+
+
 def jaccard(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """Jaccard similarity of the shingle sets of each pair."""
-    (a, _), (b, _) = (counted(*shingles(side)) for side in (left, right))
-    both = np.sort(np.concatenate([a, b]))
+    """Jaccard similarity of each pair of shingle sets."""
+    number = np.arange(len(left), dtype=np.uint64) << np.uint64(48)
+    both = np.sort(np.concatenate([
+        np.repeat(number, [len(s) // 8 for s in side]) | np.frombuffer(b"".join(side), np.uint64) for side in (left, right)]))
     total, shared = (np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(left))
                      for keys in (both, both[1:][both[1:] == both[:-1]]))
     return shared / np.maximum(total - shared, 1)
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose texts are similar enough; ``texts`` has one row per ``node``."""
+def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for part in chunked(encoded(batch.column("text").to_pylist(), FOLD)):
+            nodes, done = batch.column("node").slice(done, len(part)), done + len(part)
+            yield pa.RecordBatch.from_arrays([nodes, pa.array(shingle_sets(part), pa.binary())], names=["node", "shingles"])
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``a, b`` of ``pairs`` whose shingle sets are similar enough; ``sets`` has one row per ``node``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, PAIRS):
                 part = batch.slice(at, PAIRS)
-                left, right = (encoded(part.column(c).to_pylist(), FOLD) for c in ("_left", "_right"))
-                yield part.select(["a", "b"]).filter(pa.array(jaccard(left, right) >= similarity))
+                alike = jaccard(part.column("_left").to_pylist(), part.column("_right").to_pylist()) >= similarity
+                yield part.select(["a", "b"]).filter(pa.array(alike))
 
     pickle_by_value(__name__)
+    # Sets whose sizes differ too much can't be similar.
+    sizes = F.octet_length("_left"), F.octet_length("_right")
     return (
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("_left")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("_right")), "b")
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_left")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_right")), "b")
+        .where(F.least(*sizes) >= F.greatest(*sizes) * F.lit(similarity - 1e-9))
         .select("a", "b", "_left", "_right").mapInArrow(verify, "a binary, b binary"))
 
 
@@ -180,8 +199,9 @@ def _linked(docs: DataFrame, nodes: DataFrame, similarity: float, id_col: str) -
     chosen = members.select("node").distinct().join(nodes, "node").select(
         "node", F.col(f"_first.{id_col}").alias("_id"), F.col("_first.text_hash").alias("_hash")).checkpoint()
     match = broadcast_if_small(chosen)
-    texts = docs.select(id_col, "text").join(
-        match, docs[id_col].eqNullSafe(match["_id"]) & (F.xxhash64(docs["text"]) == match["_hash"])).select("node", "text")
+    sets = stored(docs.select(id_col, "text").join(
+        match, docs[id_col].eqNullSafe(match["_id"]) & (F.xxhash64(docs["text"]) == match["_hash"])).select(
+        "node", "text").mapInArrow(_set_batches, "node binary, shingles binary").dropDuplicates(["node"]), "shingles")
 
     links = tested = spark.createDataFrame([], "a binary, b binary")
     groups, n_members = spark.createDataFrame([], "node binary, group binary"), members.count()
@@ -208,7 +228,7 @@ def _linked(docs: DataFrame, nodes: DataFrame, similarity: float, id_col: str) -
             F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().join(
             tested, ["a", "b"], "left_anti"), "pairs")
         tested = tested.union(pairs)
-        links = links.union(stored(similar_pairs(pairs, texts, similarity), "links"))
+        links = links.union(stored(similar_pairs(pairs, sets, similarity), "links"))
         groups = connected(links)
         members = members.select("bucket", "node")
         if last:
