@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ REGISTERS = BANDS * BAND_ROWS
 #: Pairs of texts compared at a time.
 PAIRS = 200
 
-#: Rounds in which buckets are compared with a leader.  They end early if few pairs per entry of a bucket are left.
-LEADER_ROUNDS, PAIRS_PER_MEMBER = 6, 4
+#: Buckets are compared with a leader until so few pairs per entry of a bucket are left, or a round spares less than half.
+PAIRS_PER_MEMBER = 4
 
 #: A-Z lowered; other ASCII but letters and digits become spaces.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -205,7 +206,8 @@ def _linked(docs: DataFrame, nodes: DataFrame, similarity: float, id_col: str) -
 
     links = tested = spark.createDataFrame([], "a binary, b binary")
     groups, n_members = spark.createDataFrame([], "node binary, group binary"), members.count()
-    for turn in range(LEADER_ROUNDS + 1):
+    before = float("inf")
+    for turn in count():
         # Buckets whose members are still in several groups, and their largest groups.
         grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
         largest = F.max(F.struct(F.col("_n").alias("n"), "group"))
@@ -216,7 +218,7 @@ def _linked(docs: DataFrame, nodes: DataFrame, similarity: float, id_col: str) -
         work = members.where("_apart").agg(F.sum("_all")).first()[0]
         if not work:
             break
-        last = turn == LEADER_ROUNDS or work <= PAIRS_PER_MEMBER * n_members
+        last, before = work <= PAIRS_PER_MEMBER * n_members or work > before / 2, work
         if last:
             others = members.select("bucket", F.col("node").alias("b"), F.col("group").alias("_b"))
             pairs = members.where("_apart").join(others, "bucket")
