@@ -4,10 +4,13 @@ The filter holds every frequent pair of words once for each level of its
 count, level by level twice as high.  A pair's count is read back by asking for
 one level after the other until one is missing.  Exact counts of the frequent
 words stand beside the filter in a sorted table, and both are broadcast.  Rare
-words meet their counts in a shuffled join.
+words and rare pairs meet their counts in a shuffled join.
 
 A pair or word is frequent from ``FLOOR`` of all tokens on, so there are at most
-``1 / FLOOR`` of each, whatever the size of the corpus.
+``1 / FLOOR`` of each, whatever the size of the corpus.  The floor only decides
+where a count is looked up, not what a text scores: the logarithm of a word's
+probability is a sum of one term for the word, one for the word before it and
+one for the pair, and each comes from wherever its count is kept.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ FLOOR = 2.0**-24
 #: A filter segment has this many bits; 16 bits and five probes an entry give about 1 false hit in 700.
 SEGMENT_BITS, BITS_PER_ENTRY, PROBES = 2**23, 16, 5
 
+#: Most segments of the map of rare pairs, which spares the join those that aren't there.  A full map only spares fewer.
+MAP_SEGMENTS = 128
+
 #: Added to each word's count.
 SMOOTHING = 0.1
 
@@ -84,12 +90,12 @@ def first_and_step(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray
     return first, mix(first) | np.uint64(1)
 
 
-def filter_segment(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+def filter_segment(keys: np.ndarray, levels: np.ndarray, probes: int = PROBES) -> np.ndarray:
     """Bytes of one segment with an entry for every level of each key."""
     bits = np.zeros(SEGMENT_BITS, np.bool_)
     for level in range(1, int(levels.max(initial=0)) + 1):
         first, step = first_and_step(keys[levels >= level], level)
-        for k in range(PROBES):
+        for k in range(probes):
             bits[((first + np.uint64(k) * step) % np.uint64(SEGMENT_BITS)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little")
 
@@ -109,6 +115,28 @@ def stored_levels(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def mapped(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in a filter of one level and one probe."""
+    bit = (first_and_step(keys, 1)[0] % np.uint64(SEGMENT_BITS)).astype(np.int64)
+    return (segments[segment_of(keys, len(segments)), bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def filled(entries: DataFrame, n_segments: int, probes: int = PROBES) -> np.ndarray:
+    """All segments of a filter with the ``key, level`` of every entry."""
+
+    def build(key: tuple, rows: pa.Table) -> pa.Table:
+        bits = filter_segment(rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy(), probes)
+        return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": [bits.tobytes()]})
+
+    halves = F.shiftrightunsigned("key", 32) + F.col("key").bitwiseAND(F.lit(2**32 - 1))
+    built = entries.select(F.pmod(halves, F.lit(n_segments)).cast("int").alias("segment"), "key", "level").groupBy(
+        "segment").applyInArrow(build, "segment int, bits binary").toArrow()
+    segments = np.zeros((n_segments, SEGMENT_BITS // 8), np.uint8)
+    for i, bits in zip(built["segment"].to_pylist(), built["bits"]):
+        segments[i] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return segments
+
+
 def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") -> DataFrame:
     """Log10 probabilities of every text; one row per row of ``docs``.
 
@@ -116,8 +144,8 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
     true.  A text's tokens are its words, without case in A-Z, and an end token;
     null counts as empty.  Returns ``id_col, n_tokens, n_known, train_tokens,
     base_score, score``.  ``base_score`` uses smoothed counts of single words.
-    ``score`` takes from each word's frequent successors the share that they
-    have of its occurrences, and the rest from the counts of single words.
+    ``score`` gives the successors that a word has had at least twice the share
+    that they have of its occurrences, and the rest to the counts of single words.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -126,37 +154,39 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
         F.sum("n").alias("n")).where("key % 2 = 0 or n > 1").checkpoint()
     words, found_pairs = counts.where("key % 2 = 0"), counts.where("key % 2 != 0")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    norm, floor = total + SMOOTHING * (distinct + 1), max(2, int(np.ceil(total * FLOOR)))
+    norm = total + SMOOTHING * (distinct + 1)
+    # A power of two, so that levels begin at the same counts for every floor.
+    floor_level = max(1, int(np.ceil(np.log2(max(total * FLOOR, 1)))))
+    floor = 2**floor_level
 
     # Pairs: levels of their counts, by segment of the filter, and sums for the words that come first in them.
-    level = (F.floor(F.log2(F.col("n") / floor) + 1e-9) + 1).cast("int")
-    frequent = found_pairs.where(F.col("n") >= floor).withColumn("level", level)
-    n_segments = int((frequent.agg(F.sum("level")).first()[0] or 0) * BITS_PER_ENTRY / SEGMENT_BITS) + 1
     half = F.shiftrightunsigned("key", 32)
-    segment = F.pmod(half + F.col("key").bitwiseAND(F.lit(2**32 - 1)), F.lit(n_segments)).cast("int")
-
-    def build(key: tuple, rows: pa.Table) -> pa.Table:
-        bits = filter_segment(rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy())
-        return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": [bits.tobytes()]})
-
-    built = frequent.select(segment.alias("segment"), "key", "level").groupBy("segment").applyInArrow(
-        build, "segment int, bits binary").toArrow()
-    segments = np.zeros((n_segments, SEGMENT_BITS // 8), np.uint8)
-    for i, bits in zip(built["segment"].to_pylist(), built["bits"]):
-        segments[i] = np.frombuffer(bits.as_buffer(), np.uint8)
-
-    followed = frequent.groupBy(half.alias("_half")).agg(
+    found_pairs = found_pairs.withColumn("level", F.floor(F.log2("n") + 1e-9).cast("int"))
+    frequent = found_pairs.where(F.col("n") >= floor).withColumn("level", F.col("level") - (floor_level - 1))
+    segments = filled(frequent, int((frequent.agg(F.sum("level")).first()[0] or 0) * BITS_PER_ENTRY / SEGMENT_BITS) + 1)
+    infrequent = found_pairs.where(F.col("n") < floor)
+    rare_map = np.zeros((1, SEGMENT_BITS // 8), np.uint8)
+    if floor > 2:
+        n_map = min(MAP_SEGMENTS, infrequent.count() * BITS_PER_ENTRY // SEGMENT_BITS + 1)
+        rare_map = filled(infrequent.withColumn("level", F.lit(1)), n_map, probes=1)
+
+    followed = found_pairs.groupBy(half.alias("_half")).agg(
         F.sum(F.col("n") - 1).alias("followed"), F.sum(F.pow(F.lit(2.0), F.col("level"))).alias("mass"))
-    table = words.where(F.col("n") >= floor).withColumn("_half", half).join(followed, "_half", "left").select(
-        "key", "n", F.least(F.coalesce(F.col("followed") / F.col("n"), F.lit(0.0)), F.lit(0.999)).cast("float").alias("share"),
-        F.coalesce("mass", F.lit(1.0)).cast("float").alias("mass")).toArrow()
+    # Successors can't outnumber their word; where they do, they follow another one with the same half.
+    own = F.when(F.col("followed") < F.col("n"), F.col("followed") / F.col("n"))
+    led = words.withColumn("_half", half).join(followed, "_half", "left").select(
+        "key", "n", F.least(F.coalesce(own, F.lit(0.0)), F.lit(0.999)).cast("float").alias("share"),
+        F.coalesce("mass", F.lit(1.0)).cast("float").alias("mass"))
+    if floor > 2:
+        led = led.checkpoint()
+    table = led.where(F.col("n") >= floor).toArrow()
     key = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
     known = [key[order], *(table[c].to_numpy()[order] for c in ("n", "share", "mass"))]
-    shared = spark.sparkContext.broadcast((segments, *known))
+    shared = spark.sparkContext.broadcast((segments, rare_map, *known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments, key, n, share, mass = shared.value
+        segments, rare_map, key, n, share, mass = shared.value
         for batch in batches:
             done = 0
             for part in chunked(encoded(batch.column("text").to_pylist(), FOLD)):
@@ -164,22 +194,30 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
                 at = np.minimum(np.searchsorted(key, token), max(len(key) - 1, 0))
                 seen = key[at] == token if len(key) else np.zeros(len(token), bool)
                 single = np.where(seen, (n[at] if len(key) else 0) + SMOOTHING, 1.0) / np.where(seen, norm, 1.0)
-                # What is known of the word before; the first word follows an end token.
+                given = np.where(seen, share[at] if len(key) else 0.0, 0.0).astype(np.float64)
+                # The first word follows an end token.
                 end = np.searchsorted(key, END)
                 before = np.concatenate([[end if end < len(key) and key[end] == END else -1], np.where(seen, at, -1)[:-1]])
-                led = before >= 0
-                given = np.where(led, share[before] if len(key) else 0.0, 0.0).astype(np.float64)
-                p = (1 - given) * single
-                ask = np.flatnonzero(led & seen & (given > 0))
-                stored = stored_levels(segments, pairs(token)[ask])
-                p[ask] += np.where(stored > 0, given[ask] * 2.0**stored / mass[before[ask]], 0) if len(ask) else 0
-                sums = [np.bincount(doc, x, len(part)) for x in (np.ones(len(doc)), seen, np.log10(single), np.log10(p))]
-                rare = np.bincount(doc, ~seen, len(part)).astype(np.int64)
+                follows = (before >= 0) & (share[before] > 0 if len(key) else False)
+                ask, pair = np.flatnonzero(follows & seen), pairs(token)
+                stored = stored_levels(segments, pair[ask])
+                ask, stored = ask[stored > 0], stored[stored > 0]
+                gain = np.zeros(len(token))
+                if len(ask):
+                    first = share[before[ask]].astype(np.float64)
+                    gain[ask] = np.log10(1 + first * 2.0**(stored + floor_level - 1) / mass[before[ask]] / ((1 - first) * single[ask]))
+                # Left to the join: rare words, and pairs that aren't in the filter but may be among the rare ones.
+                open_pair = mapped(rare_map, pair)
+                open_pair[ask] = False
+                base = np.log10(single)
+                sums = [np.bincount(doc, x, len(part)) for x in (np.ones(len(doc)), seen, base, base + np.log10(1 - given) + gain)]
+                rare = np.bincount(doc, ~seen, len(part)).astype(np.int64) + np.bincount(doc, open_pair, len(part)).astype(np.int64)
+                keys = np.stack([token, pair], axis=1)[np.stack([~seen, open_pair], axis=1)]
                 ids, done = batch.column(id_col).slice(done, len(part)), done + len(part)
                 yield pa.RecordBatch.from_arrays([
                     ids, *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:]),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)),
-                                             pa.array(token[~seen].view(np.int64)))],
+                                             pa.array(keys.view(np.int64)))],
                     names=[id_col, "n_tokens", "n_known", "base_score", "score", "rare"])
 
     schema = T.StructType([
@@ -189,12 +227,30 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
     scored = docs.select(id_col, "text").mapInArrow(score, schema).withColumn(
         "_row", F.monotonically_increasing_id()).checkpoint()
 
-    # Rare words add the same to both scores: the smoothed share of their exact count.
-    rare = scored.select("_row", F.explode("rare").alias("key")).join(
-        words.where(F.col("n") < floor), "key", "left").groupBy("_row").agg(
-        F.count("n").alias("_known"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / norm)).alias("_log"))
+    # What rare words and pairs add: the smoothed share of a word's exact count to both scores, the rest to one.
+    single = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / norm)
+    rest = led.where(F.col("n") < floor).select("key", "n", F.log10(1 - F.col("share").cast("double")).alias("gain"))
+    if floor > 2:
+        rest = rest.union(_rare_pairs(infrequent, led, norm))
+    is_word = F.col("key") % 2 == 0
+    rare = scored.select("_row", F.explode("rare").alias("key")).join(rest, "key", "left").groupBy("_row").agg(
+        F.count(F.when(is_word, F.col("n"))).alias("_known"), F.sum(F.when(is_word, single)).alias("_base"),
+        F.sum(F.coalesce("gain", F.lit(0.0)) + F.when(is_word, single).otherwise(0.0)).alias("_score"))
     return scored.drop("rare").join(rare, "_row", "left").select(
         id_col, "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        *((F.col(c) + F.coalesce("_log", F.lit(0.0))).alias(c) for c in ("base_score", "score")))
+        *((F.col(c) + F.coalesce(f"_{c.split('_')[0]}", F.lit(0.0))).alias(c) for c in ("base_score", "score")))
+
+
+def _rare_pairs(found: DataFrame, words: DataFrame, norm: float) -> DataFrame:
+    """``key, n, gain`` of pairs: by how much having followed the first word raises the second one's log10 probability.
+
+    Pairs hold half of either word's hash.  Of words that share a half, the commonest is taken.
+    """
+    commonest = F.max(F.struct("n", "share", "mass"))
+    first = words.where("share > 0").groupBy(F.shiftrightunsigned("key", 32).alias("_first")).agg(commonest.alias("_a"))
+    second = words.groupBy(F.shiftrightunsigned("key", 32).bitwiseOR(F.lit(1)).alias("_second")).agg(F.max("n").alias("_b"))
+    share, single = F.col("_a.share").cast("double"), (F.col("_b") + SMOOTHING) / norm
+    return found.withColumn("_first", F.shiftrightunsigned("key", 32)).withColumn(
+        "_second", F.col("key").bitwiseAND(F.lit(2**32 - 1))).join(first, "_first").join(second, "_second").select(
+        "key", "n", F.log10(1 + share * F.pow(F.lit(2.0), F.col("level")) / F.col("_a.mass") / ((1 - share) * single)).alias("gain"))
