@@ -4,8 +4,11 @@ A document is a set of five-word shingles, weighted by how often they occur in
 it.  Every shingle sends arrivals of a Poisson process, at a rate equal to its
 weight, to random registers, and each register keeps the shingle that came
 first.  Two documents agree in a register with the probability Jaccard
-similarity of their weights.  Documents that agree in a whole band of registers
-are compared by their exact Jaccard similarity; links join them to groups.
+similarity of their weights.  Documents that repeat shingles get a second set of
+registers, in which every shingle has weight one, so that a line pasted many
+times doesn't hide a copy.  Documents that agree in a whole band of registers
+are compared by the exact Jaccard similarity of their sets; links join them to
+groups.
 
 Equal texts are merged before anything else, and within a band's bucket all
 documents are compared with one leader, not with each other.  Only what such
@@ -65,7 +68,11 @@ def counted(doc: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def signatures(doc: np.ndarray, shingle: np.ndarray, n_docs: int) -> np.ndarray:
     """ProbMinHash registers of each document: the hash of the shingle that arrived first."""
-    keys, weight = counted(doc, shingle)
+    return registers(*counted(doc, shingle), n_docs)
+
+
+def registers(keys: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+    """``signatures`` from the keys and weights that ``counted`` returns."""
     doc, shingle = (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64(2**48 - 1)
     time, step = np.zeros(len(doc)), 0
     first, winner = np.full(n_docs * REGISTERS, np.inf), np.zeros(n_docs * REGISTERS, np.uint64)
@@ -91,12 +98,29 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def search_keys(doc: np.ndarray, shingle: np.ndarray, n_docs: int) -> list[np.ndarray]:
+    """Band keys of each document by weighted shingles and, if it repeats any, by the plain set too.
+
+    Both use the same draws, so a document without repeats has the same keys either way.
+    """
+    keys, weight = counted(doc, shingle)
+    found = list(band_keys(registers(keys, weight, n_docs)))
+    owner = (keys >> np.uint64(48)).astype(np.int64)
+    repeating = np.unique(owner[weight > 1])
+    if len(repeating):
+        part = np.isin(owner, repeating)
+        number = np.searchsorted(repeating, owner[part]).astype(np.uint64) << np.uint64(48)
+        plain = number | keys[part] & np.uint64(2**48 - 1)
+        for i, more in zip(repeating, band_keys(registers(plain, np.ones(len(plain)), len(repeating)))):
+            found[i] = np.concatenate([found[i], more])
+    return found
+
+
 def _sketch_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         keys, content = [], []
         for part in chunked(encoded(texts, FOLD)):
-            doc, shingle = shingles(part)
-            keys += list(band_keys(signatures(doc, shingle, len(part))))
+            keys += search_keys(*shingles(part), len(part))
             content += [blake2b(b" ".join(t.split()), digest_size=16).digest() if t.strip() else None for t in part]
         yield pd.DataFrame({"content": content, "bands": keys}, index=texts.index)
 
