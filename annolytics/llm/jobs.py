@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.llm.decontamination import find_benchmark_passages
+from annolytics.llm.exact_duplicates import exact_duplicates
 from annolytics.llm.hamming_search import nearest_codes, sign_code
 from annolytics.llm.language_model import score_texts
 from annolytics.llm.mixing import mix_sources
@@ -14,6 +15,7 @@ from annolytics.llm.personal_data import find_personal_data
 from annolytics.llm.quality import score_quality
 from annolytics.llm.secret_scan import find_secrets
 from annolytics.llm.sharding import assign_shards
+from annolytics.llm.source_divergence import source_divergence
 from annolytics.llm.warc import assemble_captures, read_records, write_archives
 from annolytics.session import scratch_dir
 from annolytics.sources.tables import read_table
@@ -116,3 +118,15 @@ def archived_pages(spark: SparkSession, data_dir: str, archives: str | None = No
         F.coalesce("response.stored.size", note["payload-bytes"]).cast("long").alias("payload_bytes"),
         F.coalesce("response.stored.digest", "response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"), note["refers-to-page"].cast("long").alias("refers_to"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and which document of it stays."""
+    return exact_duplicates(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the words that are typical of each."""
+    return source_divergence(read_table(spark, data_dir, "documents")).select(
+        "lang", "source", "part", "item", "value", "rank")
