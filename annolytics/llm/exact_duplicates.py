@@ -23,7 +23,10 @@ from annolytics.functions.shipping import pickle_by_value
 from annolytics.llm.joins import listed, stored
 
 #: Bytes of text that one hash table holds, besides its largest text.
-TABLE_BYTES = 32 << 20
+TABLE_BYTES = 8 << 20
+
+#: Rows turned into Python values at a time.
+ROWS = 200
 
 #: Rows that a slice holds at least, so that copies of huge texts still meet.
 SLICE_ROWS = 4
@@ -31,6 +34,14 @@ SLICE_ROWS = 4
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
+def records(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """``row, text, n, best_id, best_row`` of every row, the text as bytes."""
+    for at in range(0, batch.num_rows, ROWS):
+        part = batch.slice(at, ROWS)
+        text = part.column("text").cast(pa.binary())
+        yield from zip(part.column("row").to_pylist(), text.to_pylist(), *(part.column(c).to_pylist() for c in ("n", "best_id", "best_row")))
+
+
 def merged(batches: Iterator[pa.RecordBatch], schema: pa.Schema, limit: float) -> Iterator[pa.RecordBatch]:
     """Merges equal texts until the table holds ``limit`` bytes, then starts another.
 
@@ -46,23 +57,23 @@ def merged(batches: Iterator[pa.RecordBatch], schema: pa.Schema, limit: float) -
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     for batch in batches:
-        row, text, n, ids, rows = (batch.column(c) for c in ("row", "text", "n", "best_id", "best_row"))
         into = []
-        for at, data, count, best in zip(row.to_pylist(), text.cast(pa.binary()).to_pylist(), n.to_pylist(),
-                                         zip(ids.to_pylist(), rows.to_pylist())):
+        for at, data, count, *best in records(batch):
             data = data.translate(FOLD) if data else b""
             found = table.get(data)
             if found is None:
                 if table and size + len(data) > limit:
                     yield flushed()
                     table, size = {}, 0
-                table[data] = found = [at, 0, best]
+                table[data] = found = [at, 0, tuple(best)]
                 size += len(data)
             found[1] += count
-            found[2] = max(found[2], best, key=later)
+            found[2] = max(found[2], tuple(best), key=later)
             into.append(found[0])
         nulls = [pa.nulls(len(into), f.type) for f in schema]
-        yield pa.RecordBatch.from_arrays([row, pa.array(into, pa.int64()), *nulls[2:4], ids, nulls[5], batch.column("text_hash")], schema=schema)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), pa.array(into, pa.int64()), *nulls[2:4], batch.column("best_id"), nulls[5], batch.column("text_hash")],
+            schema=schema)
     if table:
         yield flushed()
 
@@ -76,8 +87,7 @@ def settled(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
     """The group of every row of one bucket: ``row, keep_id, keep_row, group_size, digest``."""
     table = {}
     for batch in batches:
-        columns = (batch.column(c).to_pylist() for c in ("row", "text", "n", "best_id", "best_row"))
-        for row, text, n, *best in zip(*columns):
+        for row, text, n, *best in records(batch):
             group = table.setdefault(text, [[], 0, tuple(best)])
             group[0].append(row)
             group[1] += n
