@@ -21,7 +21,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annolytics.operators.text import _prefix_sums
+from annolytics.operators.text import _short_prefix_sums
 
 #: Rules applied in one projection; more are applied in several.
 RULES_AT_ONCE = 200
@@ -82,7 +82,7 @@ def rule_matches(sentence: Column, rule: dict) -> Column:
     hits = F.regexp_extract_all(sentence, F.lit(regex), F.lit(0))
     between = F.split(sentence, regex, -1)
     pieces = F.flatten(F.zip_with(between, hits, lambda gap, hit: F.array(F.coalesce(gap, F.lit("")), F.coalesce(hit, F.lit("")))))
-    starts = _prefix_sums(F.transform(pieces, lambda p: F.length(p)))
+    starts = _short_prefix_sums(F.transform(pieces, lambda p: F.length(p)))
     zipped = F.transform(hits, lambda hit, i: F.struct(
         hit.alias("piece"), hit.alias("hit"), F.get(starts, 2 * i + 1).alias("start")))
     cc = int(rule["context_chars"])

@@ -27,8 +27,11 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _prefix_sums(lengths: Column) -> Column:
-    """Exclusive prefix sums of an int array: [a, b, c] -> [0, a, a+b]."""
+#: Elements summed by appending to an array, which takes quadratic time.
+SUMMED_AT_ONCE = 128
+
+
+def _short_prefix_sums(lengths: Column) -> Column:
     acc0 = F.struct(F.array().cast("array<int>").alias("out"), F.lit(0).alias("total"))
     return F.aggregate(
         lengths,
@@ -41,6 +44,16 @@ def _prefix_sums(lengths: Column) -> Column:
     )
 
 
+def _prefix_sums(lengths: Column) -> Column:
+    """Exclusive prefix sums of an int array: [a, b, c] -> [0, a, a+b].  Long arrays are summed block by block."""
+    k = SUMMED_AT_ONCE
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / k).cast("int")), lambda b: F.slice(lengths, (b * k + 1).cast("int"), k))
+    totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda total, x: total + x))
+    starts = F.aggregate(totals, F.array(F.lit(0)), lambda out, t: F.concat(out, F.array(F.element_at(out, -1) + t)))
+    whole = F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda b, start: F.transform(_short_prefix_sums(b), lambda x: x + start)))
+    return F.when(F.size(lengths) <= k, _short_prefix_sums(lengths)).otherwise(whole)
+
+
 def document_annotation(text: str | Column = "text") -> Column:
     """One ``document`` annotation record covering the whole text (null stays null)."""
     t = F.col(text) if isinstance(text, str) else text
@@ -57,9 +70,20 @@ def document_annotation(text: str | Column = "text") -> Column:
     )
 
 
-def sentences(df: DataFrame, keys: str | Sequence[str], text: str = "text") -> DataFrame:
+def sentence_pattern(abbreviations: Sequence[str] = ()) -> str:
+    """``SENTENCE`` without the ends that follow a listed abbreviation, unless a word runs into it."""
+    if not abbreviations:
+        return P.SENTENCE
+    return P.SENTENCE.replace("[.!?]+", r"[.!?]+(?<!(?<![\p{L}\p{M}\p{N}])" + _alternation(abbreviations) + ")")
+
+
+def sentences(df: DataFrame, keys: str | Sequence[str], text: str = "text", abbreviations: Sequence[str] = ()) -> DataFrame:
     """Split each text into trimmed sentence spans.
 
+    A sentence doesn't end after one of the ``abbreviations``, such as ``Dr.``;
+    if any are given, ``n_parts`` counts the sentences that there would be
+    without them.
+
     Returns ``keys..., sent_idx, begin, end, sentence, sent_cum`` with one row
     per non-blank sentence; ``sent_cum`` is the total length of the earlier
     trimmed sentences, which lets :func:`tokens` number and place tokens with
@@ -67,12 +91,15 @@ def sentences(df: DataFrame, keys: str | Sequence[str], text: str = "text") -> D
     it is its only piece, so ``sent_idx`` is the piece position.
     """
     keys = _keys(keys)
-    pieces = F.regexp_extract_all(F.col(text), F.lit(P.SENTENCE), 0)
-    starts = _prefix_sums(F.transform(pieces, lambda p: F.length(p)))
-    cums = _prefix_sums(F.transform(pieces, lambda p: F.length(trim_ws(p))))
-    exploded = df.select(
+    pieces = F.regexp_extract_all(F.col(text), F.lit(sentence_pattern(abbreviations)), 0)
+    parts = [F.regexp_count(F.col("p.piece"), F.lit(P.SENTENCE)).alias("n_parts")] if abbreviations else []
+    split = df.select(*keys, pieces.alias("_pieces")).select(
+        "*", F.transform("_pieces", lambda p: F.length(p)).alias("_lengths"),
+        F.transform("_pieces", lambda p: F.length(trim_ws(p))).alias("_trimmed"))
+    starts, cums = _prefix_sums(F.col("_lengths")), _prefix_sums(F.col("_trimmed"))
+    exploded = split.select(
         *keys,
-        F.posexplode(F.arrays_zip(pieces.alias("piece"), starts.alias("start"), cums.alias("cum"))).alias(
+        F.posexplode(F.arrays_zip(F.col("_pieces").alias("piece"), starts.alias("start"), cums.alias("cum"))).alias(
             "sent_idx", "p"),
     )
     piece = F.col("p.piece")
@@ -84,10 +111,11 @@ def sentences(df: DataFrame, keys: str | Sequence[str], text: str = "text") -> D
             (F.col("p.start") + lead).alias("begin"),
             trim_ws(piece).alias("sentence"),
             F.col("p.cum").alias("sent_cum"),
+            *parts,
         )
         .where(F.col("sentence") != "")
         .select(*keys, "sent_idx", "begin", (F.col("begin") + F.length("sentence") - 1).alias("end"), "sentence",
-                "sent_cum")
+                "sent_cum", *(["n_parts"] if abbreviations else []))
     )
 
 

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import Imputer, ImputerModel, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,9 +259,9 @@ def score(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
 
 def passenger_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by the forest: predicted class and survival probability."""
-    _, _, model = _forest(spark, data_dir)
-    enc, _ = encoded(spark, data_dir)
-    return score(model, assemble(enc).where(~F.col("is_train")))
+    _, indexer, model = _forest(spark, data_dir)
+    rows = with_split(passengers_complete_rows(spark, data_dir)).where(~F.col("is_train"))
+    return score(model, assemble(indexer.transform(rows)))
 
 
 def accuracy_table(pred: DataFrame) -> DataFrame:
@@ -284,8 +287,9 @@ def run_survival_forest(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     """The whole manifest job, writing its by-products under ``out_dir``.
 
     Writes the row count, column statistics and null profiles (``profile/``),
-    the category dictionaries (``dictionaries/``), the fitted indexer and
-    forest (``indexer/``, ``forest/``), and returns the one-row summary.
+    the category dictionaries (``dictionaries/``), the fitted indexer, fill
+    values and forest (``indexer/``, ``fill/``, ``forest/``), and returns the
+    one-row summary.
     """
     src = raw(spark, data_dir)
     t = typed(src)
@@ -297,6 +301,7 @@ def run_survival_forest(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     train = data.where("is_train")
     category_dictionary(spark, indexer, train).write.mode("overwrite").parquet(os.path.join(out_dir, "dictionaries"))
     indexer.write().overwrite().save(os.path.join(out_dir, "indexer"))
+    fit_fill_values(train).write().overwrite().save(os.path.join(out_dir, "fill"))
     model.write().overwrite().save(os.path.join(out_dir, "forest"))
 
     majority = train.groupBy("label").agg(F.count(F.lit(1)).alias("c")).orderBy(
@@ -321,6 +326,93 @@ def passenger_survival_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_survival_forest(spark, data_dir, scratch_dir(spark, "passenger_survival_forest"))
 
 
+# ---------------------------------------------------------------- scoring incomplete rows
+
+FILLED_COLUMNS = ["pclass", "age", "fare"]
+
+
+def fit_fill_values(train: DataFrame) -> ImputerModel:
+    """The median of each numeric feature over the training rows, for rows that lack it."""
+    return Imputer(inputCols=FILLED_COLUMNS, outputCols=FILLED_COLUMNS, strategy="median").fit(train)
+
+
+def score_manifest(rows: DataFrame, indexer: StringIndexerModel, fill: ImputerModel,
+                   forest: RandomForestClassificationModel) -> DataFrame:
+    """Survival of every typed row, with the numeric features that were missing and had to be ``filled``.
+
+    The label is not needed, and unknown categories take the shared last index.
+    """
+    missing = F.array(*[F.when(F.col(c).isNull() | F.isnan(c), F.lit(c)) for c in FILLED_COLUMNS])
+    ready = fill.transform(rows.drop("survived").withColumn("filled", F.array_compact(missing)))
+    features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(indexer.transform(ready))
+    scored = forest.transform(features).withColumn("probability_1", vector_to_array("probability")[1])
+    return scored.select("passenger_id", "filled", (F.col("probability_1") > 0.5).cast("double").alias("prediction"),
+                         "probability_1")
+
+
+def run_manifest_scoring(spark: SparkSession, model_dir: str, data_dir: str, out_dir: str) -> DataFrame:
+    """Score each passenger of ``data_dir`` once with the models that ``run_survival_forest`` left in ``model_dir``."""
+    models = [cls.load(os.path.join(model_dir, name)) for cls, name in (
+        (StringIndexerModel, "indexer"), (ImputerModel, "fill"), (RandomForestClassificationModel, "forest"))]
+    rows = typed(raw(spark, data_dir).dropDuplicates(["passenger_id"]))
+    path = os.path.join(out_dir, "scores")
+    score_manifest(rows, *models).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def passenger_manifest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted survival of all passengers, whatever their rows lack."""
+    out = scratch_dir(spark, "manifest_scoring")
+    run_survival_forest(spark, data_dir, out)
+    return run_manifest_scoring(spark, out, data_dir, out)
+
+
+# ---------------------------------------------------------------- choosing the depth
+
+DEPTHS = [2, 5, 8, 12]
+FOLDS = 4
+
+
+def run_forest_tuning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Choose the forest's depth by cross-validation over hashed folds of the training rows.
+
+    Category indexes are fitted anew for every fold.  The chosen pipeline, fitted
+    on all training rows, is saved under ``out_dir/tuned``; only then do the test
+    rows come in.  Folds without rows are left out; with fewer than two folds
+    there is no choice, and no scores.
+    """
+    rows = with_split(complete_rows(typed(raw(spark, data_dir).distinct()))).withColumn("label", F.col("survived").cast("double"))
+    train = rows.where("is_train").withColumn("fold", F.col("bucket") % FOLDS).persist()
+    used = sorted(r.fold for r in train.select("fold").distinct().collect())
+    if len(used) < 2:
+        return spark.createDataFrame([(d, None, False, None) for d in DEPTHS], TUNING)
+    # The validator wants folds numbered from 0 without gaps.
+    numbered = train.replace(used, list(range(len(used))), "fold")
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20, seed=FOREST_SEED)
+    index = StringIndexer(inputCols=CATEGORY_COLUMNS, outputCols=[f"{c}_index" for c in CATEGORY_COLUMNS],
+                          stringOrderType="frequencyDesc", handleInvalid="keep")
+    accuracy = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
+    tuned = CrossValidator(
+        estimator=Pipeline(stages=[index, VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]),
+        estimatorParamMaps=ParamGridBuilder().addGrid(forest.maxDepth, DEPTHS).build(),
+        evaluator=accuracy, numFolds=len(used), foldCol="fold", parallelism=len(DEPTHS)).fit(numbered)
+    tuned.bestModel.write().overwrite().save(os.path.join(out_dir, "tuned"))
+    train.unpersist()
+
+    best = max(range(len(DEPTHS)), key=lambda i: (tuned.avgMetrics[i], -i))
+    test = accuracy_table(tuned.bestModel.transform(rows.where(~F.col("is_train")))).first()["accuracy"]
+    return spark.createDataFrame(
+        [(d, float(tuned.avgMetrics[i]), i == best, test if i == best else None) for i, d in enumerate(DEPTHS)], TUNING)
+
+
+TUNING = "max_depth int, cv_accuracy double, chosen boolean, test_accuracy double"
+
+
+def passenger_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of each depth, and the held-out accuracy of the chosen one."""
+    return run_forest_tuning(spark, data_dir, scratch_dir(spark, "forest_tuning"))
+
+
 # ---------------------------------------------------------------- CSV ingest
 
 

@@ -9,6 +9,8 @@ per-tweet windows of the tokenizer then need no further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from annolytics.operators.versions import latest_by
 from annolytics.session import checkpoint_root
 from annolytics.sources.tables import TABLES, read_table
 
+#: Abbreviations after which a tweet's sentence goes on.
+ABBREVIATIONS = ["Dr.", "St.", "e.g."]
+
 TWEET_COLUMNS = ["tweet_id", "user_id", "handle", "created_at", "ingested_at", "lang", "source", "place", "retweets", "text"]
 
 
@@ -73,12 +78,25 @@ def tweet_document_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.select("tweet_id", F.inline(F.array(T.document_annotation("text"))))
 
 
+def run_document_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store the document annotations of all tweets as Parquet in ``out_dir``."""
+    tweet_document_rows(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def tweet_sentence_rows(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
     cur = current_tweets(spark, data_dir, ["ingested_at", "text", *(extra or [])]).where(F.col("text").isNotNull())
     keys = ["tweet_id", *(extra or [])]
     return T.sentences(cur.select(*keys, "text"), keys)
 
 
+def tweet_abbreviation_sentences(spark: SparkSession, data_dir: str, abbreviations: Sequence[str] = ABBREVIATIONS) -> DataFrame:
+    """Sentences of current tweets that go on after listed abbreviations, with the number of parts joined."""
+    cur = current_tweets(spark, data_dir, ["ingested_at", "text"]).where(F.col("text").isNotNull())
+    return T.sentences(cur, "tweet_id", abbreviations=abbreviations).select(
+        "tweet_id", "sent_idx", "begin", "end", "sentence", "n_parts")
+
+
 def tweet_token_rows(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
     keys = ["tweet_id", *(extra or [])]
     return T.tokens(tweet_sentence_rows(spark, data_dir, extra), keys)

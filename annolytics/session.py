@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "annolytics") -> SparkSession:
@@ -63,6 +63,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder below ``spark.checkpoint.dir`` and read again.
+
+    For rows that must not be computed twice: a lost executor then costs no
+    recomputation, and every reader sees the same rows.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Deletes all folders that ``scratch_dir`` has named in this process.
 

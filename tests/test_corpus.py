@@ -60,10 +60,9 @@ def test_tagger_scores_and_reload(spark, sf001, tmp_out):
     scores = {r.label: r for r in E.tag_metrics(C.tagged_validation(tagged)).collect()}
     assert scores["micro"].f1 >= 0.6
     reloaded = PipelineModel.load(tmp_out + "/tagger")
-    rows = C.tagger_rows(spark, sf001).where("is_validation")
-    a = E.predict_tags(model, rows).select("file_id", "first_line", "token_idx", "predicted")
-    b = E.predict_tags(reloaded, rows).select("file_id", "first_line", "token_idx", F.col("predicted").alias("p2"))
-    assert a.join(b, ["file_id", "first_line", "token_idx"]).where("predicted <> p2").count() == 0
+    plain = E.sentence_tokens(C.conll_sentences(spark, sf001)).drop("pos", "label")
+    again = E.predict_tags(reloaded, plain).select("file_id", "first_line", "token_idx", F.col("predicted").alias("p2"))
+    assert tagged.join(again, ["file_id", "first_line", "token_idx"]).where("predicted = p2").count() == tagged.count() > 0
 
 
 def test_gold_chunks_match_python_rule(spark, sf001):
