@@ -120,3 +120,24 @@ def test_hashtag_after_an_emoji_with_a_combining_mark(spark):
 
     df = spark.createDataFrame([("❤️#peace a#no _#no é#no #yes",)], "text string")
     assert df.select(F.regexp_extract_all("text", F.lit(HASHTAG), 1)).first()[0] == ["peace", "yes"]
+
+
+def test_sentences_go_on_after_abbreviations(spark):
+    # Made-up texts.
+    texts = ["Dr. Lee left. Go!", "xDr. Lee left.", "See e.g. St. Ives Dr.", "  . a", "Dr.. b. c", None, "", "  ", "Dr.\nDr. Dr. x"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    rows = T.sentences(df, "id", abbreviations=["Dr.", "St.", "e.g."]).collect()
+    plain = T.sentences(df, "id").collect()
+    assert all(r.sentence == texts[r.id][r.begin:r.end + 1] for r in rows)
+    assert [(r.sentence, r.n_parts) for r in rows if r.id < 3] == [
+        ("Dr. Lee left.", 2), ("Go!", 1), ("xDr.", 1), ("Lee left.", 1), ("See e.g. St. Ives Dr.", 3)]
+    assert sum(r.n_parts for r in rows) == len(plain)
+    assert [r.sentence for r in rows if r.id == 8] == ["Dr.\nDr. Dr. x"]
+
+
+def test_offsets_of_many_sentences(spark):
+    text = "  " + " \n".join(f"Sentence {i} é😀." for i in range(1000))
+    rows = T.sentences(spark.createDataFrame([(1, text)], "id long, text string"), "id").orderBy("sent_idx").collect()
+    assert len(rows) == 1000 and all(r.sentence == text[r.begin:r.end + 1] for r in rows)
+    toks = T.tokens(T.sentences(spark.createDataFrame([(1, text)], "id long, text string"), "id"), "id").collect()
+    assert all(t.token == text[t.begin:t.end + 1] for t in toks)
