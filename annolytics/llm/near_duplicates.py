@@ -12,7 +12,8 @@ groups.
 
 Equal texts are merged before anything else, and within a band's bucket all
 documents are compared with one leader, not with each other.  Only what such
-rounds leave apart is compared pair by pair.
+rounds leave apart is compared pair by pair, in large buckets block by block:
+a task then gets each set once, and returns what belongs together, not pairs.
 """
 
 from __future__ import annotations
@@ -41,6 +42,15 @@ PAIRS = 200
 #: Buckets are compared with a leader until so few pairs per entry of a bucket are left, or a round spares less than half.
 PAIRS_PER_MEMBER = 4
 
+#: Documents of a bucket that are compared as single pairs; larger buckets are compared in blocks.
+PAIRWISE = 30
+
+#: Documents in a block.
+BLOCK = 512
+
+#: Shingles whose occurrences in a block are held as one matrix.
+COLUMNS = 4096
+
 #: A-Z lowered; other ASCII but letters and digits become spaces.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -170,6 +180,55 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
         .select("a", "b", "_left", "_right").mapInArrow(verify, "a binary, b binary"))
 
 
+def joined_groups(shingles: list[bytes], group: np.ndarray, side: np.ndarray, similarity: float) -> np.ndarray:
+    """The number of the first set that each set belongs with, by its group or by similar sets of the other side."""
+    sizes = np.array([len(s) // 8 for s in shingles])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, n = np.unique(np.frombuffer(b"".join(shingles), np.uint64), return_inverse=True, return_counts=True)
+    several = n[column] > 1
+    owner, column = owner[several], (np.cumsum(n > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sizes), len(sizes)), np.float32)
+    for at in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, [at, at + COLUMNS]))
+        has = np.zeros((len(sizes), COLUMNS), np.float32)
+        has[owner[part], column[part] - at] = 1
+        shared += has @ has.T
+    alike = shared >= similarity * (sizes[:, None] + sizes[None, :] - shared) - 1e-6
+    if side.any() and not side.all():
+        alike &= side[:, None] != side[None, :]
+    alike |= group[:, None] == group[None, :]
+    first = np.arange(len(sizes))
+    while True:
+        lower = np.where(alike, first[None, :], len(sizes)).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def blockwise_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join the groups of ``bucket, node, group, _all`` with similar members.
+
+    Every two blocks of a bucket meet in one task.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        node = table.column("node").to_pylist()
+        group = np.unique(np.array([g.hex() for g in table.column("group").to_pylist()]), return_inverse=True)[1]
+        side = table.column("own").to_numpy() == table.column("i")[0].as_py()
+        first = joined_groups(table.column("shingles").to_pylist(), group, side, similarity)
+        new = np.flatnonzero(group != group[first])
+        return pa.table({"a": pa.array([node[k] for k in new], pa.binary()), "b": pa.array([node[first[k]] for k in new], pa.binary())})
+
+    pickle_by_value(__name__)
+    blocks = F.ceil(F.col("_all") / BLOCK)
+    placed = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return placed.select("bucket", "node", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).join(
+        sets, "node").groupBy("bucket", "i", "j").applyInArrow(compare, "a binary, b binary")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, group`` of all nodes in ``links``; a group is named for its smallest node."""
     both = links.select("a", "b").union(links.select("b", "a"))
@@ -244,6 +303,8 @@ def _linked(docs: DataFrame, nodes: DataFrame, similarity: float, id_col: str) -
             break
         last, before = work <= PAIRS_PER_MEMBER * n_members or work > before / 2, work
         if last:
+            links = links.union(stored(blockwise_links(members.where(F.col("_all") > PAIRWISE), sets, similarity), "links"))
+            members = members.where(F.col("_all") <= PAIRWISE)
             others = members.select("bucket", F.col("node").alias("b"), F.col("group").alias("_b"))
             pairs = members.where("_apart").join(others, "bucket")
         else:
