@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from annolytics.functions.shipping import pickle_by_value
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 #: Bytes and texts hashed at a time; a longer text stands alone.
@@ -61,3 +63,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix(np.add.reduceat(values, np.cumsum(lengths) - lengths))
     upto = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
     return np.repeat(np.arange(len(texts)), np.diff(upto, prepend=0)), hashes
+
+
+# Tasks of other modules call these functions.
+pickle_by_value(__name__)

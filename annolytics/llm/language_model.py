@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from annolytics.functions.shipping import pickle_by_value
 from annolytics.llm.hashing import ODD, chunked, encoded, mix, times_odd, word_hashes
-from annolytics.session import checkpoint_root
+from annolytics.llm.joins import stored
 
 #: Least share of all tokens that makes a word or pair frequent: at most 17 million of each, about 400 MB in all.
 FLOOR = 2.0**-24
@@ -36,6 +36,9 @@ SEGMENT_BITS, BITS_PER_ENTRY, PROBES = 2**23, 16, 5
 #: Most segments of the map of rare pairs, which spares the join those that aren't there.  A full map only spares fewer.
 MAP_SEGMENTS = 128
 
+#: Probes in that map; three let about 1 absent pair in 200 through.
+MAP_PROBES = 3
+
 #: Added to each word's count.
 SMOOTHING = 0.1
 
@@ -116,9 +119,15 @@ def stored_levels(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def mapped(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key may be in a filter of one level and one probe."""
-    bit = (first_and_step(keys, 1)[0] % np.uint64(SEGMENT_BITS)).astype(np.int64)
-    return (segments[segment_of(keys, len(segments)), bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+    """Whether each key may be in a filter of one level and ``MAP_PROBES``."""
+    found, left = np.zeros(len(keys), bool), np.arange(len(keys))
+    first, step = first_and_step(keys, 1)
+    row = segment_of(keys, len(segments))
+    for k in range(MAP_PROBES):
+        bit = ((first[left] + np.uint64(k) * step[left]) % np.uint64(SEGMENT_BITS)).astype(np.int64)
+        left = left[(segments[row[left], bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
+    found[left] = True
+    return found
 
 
 def filled(entries: DataFrame, n_segments: int, probes: int = PROBES) -> np.ndarray:
@@ -148,10 +157,10 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
     that they have of its occurrences, and the rest to the counts of single words.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     pickle_by_value(__name__)
     counts = docs.where(learn).select("text").mapInArrow(_count_batches, "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n")).where("key % 2 = 0 or n > 1").checkpoint()
+        F.sum("n").alias("n")).where("key % 2 = 0 or n > 1")
+    counts = stored(counts, "ngram-counts")
     words, found_pairs = counts.where("key % 2 = 0"), counts.where("key % 2 != 0")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     norm = total + SMOOTHING * (distinct + 1)
@@ -168,7 +177,7 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
     rare_map = np.zeros((1, SEGMENT_BITS // 8), np.uint8)
     if floor > 2:
         n_map = min(MAP_SEGMENTS, infrequent.count() * BITS_PER_ENTRY // SEGMENT_BITS + 1)
-        rare_map = filled(infrequent.withColumn("level", F.lit(1)), n_map, probes=1)
+        rare_map = filled(infrequent.withColumn("level", F.lit(1)), n_map, MAP_PROBES)
 
     followed = found_pairs.groupBy(half.alias("_half")).agg(
         F.sum(F.col("n") - 1).alias("followed"), F.sum(F.pow(F.lit(2.0), F.col("level"))).alias("mass"))
@@ -178,7 +187,7 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
         "key", "n", F.least(F.coalesce(own, F.lit(0.0)), F.lit(0.999)).cast("float").alias("share"),
         F.coalesce("mass", F.lit(1.0)).cast("float").alias("mass"))
     if floor > 2:
-        led = led.checkpoint()
+        led = stored(led, "words")
     table = led.where(F.col("n") >= floor).toArrow()
     key = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
@@ -200,12 +209,12 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
                 before = np.concatenate([[end if end < len(key) and key[end] == END else -1], np.where(seen, at, -1)[:-1]])
                 follows = (before >= 0) & (share[before] > 0 if len(key) else False)
                 ask, pair = np.flatnonzero(follows & seen), pairs(token)
-                stored = stored_levels(segments, pair[ask])
-                ask, stored = ask[stored > 0], stored[stored > 0]
+                level = stored_levels(segments, pair[ask])
+                ask, level = ask[level > 0], level[level > 0]
                 gain = np.zeros(len(token))
                 if len(ask):
                     first = share[before[ask]].astype(np.float64)
-                    gain[ask] = np.log10(1 + first * 2.0**(stored + floor_level - 1) / mass[before[ask]] / ((1 - first) * single[ask]))
+                    gain[ask] = np.log10(1 + first * 2.0**(level + floor_level - 1) / mass[before[ask]] / ((1 - first) * single[ask]))
                 # Left to the join: rare words, and pairs that aren't in the filter but may be among the rare ones.
                 open_pair = mapped(rare_map, pair)
                 open_pair[ask] = False
@@ -225,7 +234,8 @@ def score_texts(docs: DataFrame, learn: str = "true", id_col: str = "doc_id") ->
         T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType()),
         T.StructField("rare", T.ArrayType(T.LongType()))])
     scored = docs.select(id_col, "text").mapInArrow(score, schema).withColumn(
-        "_row", F.monotonically_increasing_id()).checkpoint()
+        "_row", F.monotonically_increasing_id())
+    scored = stored(scored, "scored")
 
     # What rare words and pairs add: the smoothed share of a word's exact count to both scores, the rest to one.
     single = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / norm)
