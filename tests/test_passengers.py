@@ -70,3 +70,33 @@ def test_validation_reasons(spark):
     got = {(r.column, r.reason) for r in P.problems(df).collect()}
     assert got == {("pclass", "unparseable"), ("sex", "padded"), ("age", "nan"), ("fare", "missing"),
                    ("embarked", "padded")}
+
+
+def test_manifest_scoring_leaves_nobody_out(spark, odd_dir, tmp_out):
+    import statistics
+
+    P.run_survival_forest(spark, odd_dir, tmp_out)
+    rows = {r.passenger_id: r for r in P.run_manifest_scoring(spark, tmp_out, odd_dir, tmp_out).collect()}
+    given = {r.passenger_id: r for r in P.passengers_typed(spark, odd_dir).collect()}
+    assert rows.keys() == given.keys()
+    for i, r in rows.items():
+        assert r.filled == [c for c in P.FILLED_COLUMNS if given[i][c] is None or given[i][c] != given[i][c]]
+        assert r.prediction == float(r.probability_1 > 0.5)
+    held_out = P.passenger_forest_predictions(spark, odd_dir).collect()
+    assert held_out and all(abs(rows[r.passenger_id].probability_1 - r.probability_1) < 1e-9 for r in held_out)
+    train = P.with_split(P.complete_rows(P.typed(P.raw(spark, odd_dir).distinct()))).where("is_train").collect()
+    fill = P.ImputerModel.load(tmp_out + "/fill").surrogateDF.first()
+    assert abs(fill.age - statistics.median(r.age for r in train)) <= 1
+
+
+def test_depth_is_chosen_without_test_rows(spark, sf0001, tmp_out, monkeypatch):
+    monkeypatch.setattr(P, "DEPTHS", [1, 3])
+    rows = P.run_forest_tuning(spark, sf0001, tmp_out).collect()
+    best = max(rows, key=lambda r: (r.cv_accuracy, -r.max_depth))
+    assert [r.chosen for r in rows] == [r is best for r in rows] and all((r.test_accuracy is None) != r.chosen for r in rows)
+    # Other labels for the test rows, made up here, change the reported accuracy alone.
+    raw = P.raw
+    monkeypatch.setattr(P, "raw", lambda *a: P.with_split(raw(*a)).withColumn(
+        "survived", F.when(F.col("is_train"), F.col("survived")).otherwise("1")).drop("bucket", "is_train"))
+    again = P.run_forest_tuning(spark, sf0001, tmp_out).collect()
+    assert [r[:3] for r in again] == [r[:3] for r in rows]
