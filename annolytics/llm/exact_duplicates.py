@@ -46,9 +46,9 @@ def merged(batches: Iterator[pa.RecordBatch], schema: pa.Schema, limit: float) -
     """Merges equal texts until the table holds ``limit`` bytes, then starts another.
 
     Input rows have ``row, text, n, best_id, best_row, text_hash``.  Every one comes
-    back as ``row, into, best_id, text_hash``, and every text of a table as ``into, text, n, best_id,
-    best_row``; ``n`` counts its documents and ``best`` is the one with the
-    largest id.
+    back as ``row, into, best_id, text_hash``, and every text of a table as ``into,
+    text, n, best_id, best_row``; ``n`` counts its documents and ``best`` is the one
+    with the largest id.
     """
     table, size = {}, 0
 
@@ -104,9 +104,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", table_bytes: int =
 
     ``keep_id`` is the largest id among the documents with the same text, and
     exactly one row of each group is ``kept``.  ``text_sha256`` is of the
-    lower-cased text in UTF-8, ``text_hash`` is ``xxhash64`` of the text as it is.  Null texts count as empty, and empty texts are
-    copies of each other.  A null id is smaller than any other.  Rows that repeat
-    an id are documents of their own.  Other columns of ``docs`` don't matter,
+    lower-cased text in UTF-8, ``text_hash`` is ``xxhash64`` of the text as it is.
+    Null texts count as empty, and empty texts are copies of each other.  A null id
+    is smaller than any other.  Rows that repeat an id are documents of their own.  Other columns of ``docs`` don't matter,
     whatever their names.  No documents give no rows.
     """
     pickle_by_value(__name__)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annolytics.functions.shipping import pickle_by_value
-from annolytics.llm.hashing import ODD, chunked, encoded, mix, times_odd, word_hashes
+from annolytics.llm.hashing import chunked, encoded, mix, times_odd, word_hashes
 from annolytics.llm.joins import stored
 
 #: Least share of all tokens that makes a word or pair frequent: at most 17 million of each, about 400 MB in all.
