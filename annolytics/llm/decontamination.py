@@ -125,22 +125,23 @@ def remove_benchmark_passages(
     """``docs`` without benchmark passages, same columns.
 
     Drops every document with a hit, or with ``whole_documents=False`` cuts the
-    hit words, and what stands between them, out of the text.
+    hit words, and what stands between them, out of the text.  Other columns are
+    kept, whatever their names.
     """
     hit = find_benchmark_passages(docs, benchmark, window, id_col).where("n_hit > 0").dropDuplicates(
         [id_col, "text_hash"]).select(id_col, "text_hash", "spans").checkpoint()
     if whole_documents:
         return listed(docs, hit, "left_anti", id_col)
     found = hit.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    between, words = F.split(docs["text"], RAW_WORD), F.regexp_extract_all(docs["text"], F.lit(RAW_WORD), F.lit(0))
+    text = F.col("doc.text")
+    same = F.col(f"doc.{id_col}").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    between, words = F.split(text, RAW_WORD), F.regexp_extract_all(text, F.lit(RAW_WORD), F.lit(0))
     hit = F.transform("_words", lambda _, i: F.exists("_spans", lambda s: (s["start"] <= i) & (i < s["end"])))
     kept = F.concat(
         F.array_join(F.transform(F.arrays_zip("_between", "_words", "_hit"), lambda x: F.when(
             ~F.coalesce(x["_hit"], F.lit(False)),
             F.concat(F.coalesce(x["_between"], F.lit("")), F.coalesce(x["_words"], F.lit("")))).otherwise("")), ""))
-    cut = docs.join(found, same, "left").withColumns({"_between": between, "_words": words}).withColumn(
+    cut = docs.select(F.struct("*").alias("doc")).join(found, same, "left").withColumns({"_between": between, "_words": words}).withColumn(
         "_hit", F.when(F.col("_spans").isNotNull(), hit))
-    return cut.select(*[
-        F.when(F.col("_spans").isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text" else docs[c]
-        for c in docs.columns])
+    return cut.select(F.col("doc").withField(
+        "text", F.when(F.col("_spans").isNull(), text).otherwise(kept)).alias("doc")).select("doc.*")

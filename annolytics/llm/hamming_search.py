@@ -22,10 +22,14 @@ SEGMENTS = 64 // SEGMENT
 
 
 def sign_code(vector: Column) -> Column:
-    """64-bit code of a vector's signs; bits beyond its length are 0, null for a null vector."""
+    """64-bit code of a vector's signs; bits beyond its length are 0, null for a null vector.
+
+    Longer vectors than 64 raise an error.
+    """
     bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.when(F.get(vector, i) > 0, "1").otherwise("0"))
     halves = [F.conv(F.array_join(F.slice(bits, at, 32), ""), 2, 10).cast("long") for at in (1, 33)]
-    return F.when(vector.isNotNull(), F.shiftleft(halves[0], 32).bitwiseOR(halves[1]))
+    too_long = F.raise_error(F.lit("a sign code holds 64 dimensions at most")).cast("long")
+    return F.when(F.size(vector) > 64, too_long).when(vector.isNotNull(), F.shiftleft(halves[0], 32).bitwiseOR(halves[1]))
 
 
 def flips(radius: int) -> list[int]:

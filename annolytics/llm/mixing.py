@@ -140,14 +140,14 @@ def _time_when_spent(entries: DataFrame, budget: float, slices: int) -> float:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as ``mix_sources`` reads it.
 
-    Rows with equal id, source and size are read equally often.
+    Rows with equal id, source and size are read equally often.  Other columns
+    are kept, whatever their names.
     """
     plan = mix_sources(docs, **options).where("copies > 0").groupBy(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size")).agg(
-        F.max("copies").alias("_copies"))
+        "doc_id", "source", "size").agg(F.max("copies").alias("copies"))
     return (
-        docs.withColumn("_size_", word_count(F.col("text")))
-        .join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-              & (F.col("_size_") == F.col("_size")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns]))
+        docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("words"))
+        .join(plan, F.col("doc.doc_id").eqNullSafe(plan["doc_id"]) & F.col("doc.source").eqNullSafe(plan["source"])
+              & (F.col("words") == F.col("size")))
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("doc.*"))

@@ -11,7 +11,9 @@ which decides on the proposals.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -97,10 +99,11 @@ def spans_of(text: str) -> list[tuple[int, int, int]]:
                 found.append((2, *m.span()))
         if "+" in text:
             found += [(3, *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-        taken = [(s, e) for _, s, e in found]
+        taken = sorted((s, e) for _, s, e in found)
+        starts, upto = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
         for kind, pattern in ((4, LOCAL_PHONE), (5, NATIONAL_ID), (6, IBAN)):
             found += [(kind, *m.span()) for m in pattern.finditer(text)
-                      if not any(s < m.end() and m.start() < e for s, e in taken)]
+                      if upto[bisect_left(starts, m.end())] <= m.start()]
     for title in TITLES:
         at = text.find(title)
         while at >= 0:

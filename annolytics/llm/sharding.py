@@ -63,14 +63,16 @@ def assign_shards(
     A document's slot is a hash of ``key``, so the same key always has the same
     shard.  Rows without a key are placed by a hash of all their columns, which
     spreads them over the shards.  Columns of ``docs`` that are named ``slot``
-    or ``shard`` are replaced.
+    or ``shard``, in any case, are replaced; all others are kept, whatever their
+    names.  An empty table gives an empty result.
     """
+    replaced = [c for c in docs.columns if c.lower() in ("slot", "shard")]
     names = shard_names(shards) if isinstance(shards, int) else list(shards)
-    kept = [c for c in docs.columns if c not in ("slot", "shard")]
-    hashable = [docs[c] for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    hashable = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
     slot = F.pmod(F.when(docs[key].isNotNull(), F.xxhash64(docs[key])).otherwise(F.xxhash64(*hashable)), F.lit(slots))
     table = F.broadcast(placement_table(docs.sparkSession, names, slots))
     return (
-        docs.withColumn("_at", slot.cast("int"))
-        .join(table, F.col("_at") == F.col("_slot"))
-        .select(*kept, F.col("_slot").alias("slot"), F.col("_shard").alias("shard")))
+        docs.select(F.struct("*").alias("doc"), slot.cast("int").alias("slot"))
+        .join(table, F.col("slot") == F.col("_slot"))
+        .select(F.col("doc").dropFields(*replaced).alias("doc") if replaced else "doc", "slot", F.col("_shard").alias("shard"))
+        .select("doc.*", "slot", "shard"))

@@ -3,8 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from annolytics.llm.decontamination import remove_benchmark_passages
 from annolytics.llm.mixing import mix_sources, mixed_documents
+from annolytics.llm.near_duplicates import drop_near_duplicates
+from annolytics.llm.quality import keep_good_documents
 from annolytics.llm.sharding import assign_shards, lookup_table
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -60,3 +64,17 @@ def test_mix_meets_targets(spark):
 
 def test_empty_mix(spark):
     assert mix_sources(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_columns_with_names_of_their_own_stay(spark):
+    extra = ("_id", "_copy", "_slot", "_size", "Shard", "copies", "size", "doc", "words", "text_hash")
+    docs = documents(spark, [prose(30, i) for i in range(40)] + ODD_TEXTS)
+    docs = docs.select("*", *[F.lit(i).alias(c) for i, c in enumerate(extra)])
+    benchmark = spark.createDataFrame([("q", prose(30, 3))], "item_id string, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
+    for out in (mixed_documents(docs), remove_benchmark_passages(docs, benchmark), drop_near_duplicates(docs),
+                remove_benchmark_passages(docs, benchmark, whole_documents=False), keep_good_documents(docs, labels)):
+        assert out.columns == docs.columns
+        assert {tuple(r[c] for c in extra) for r in out.collect()} == {tuple(range(len(extra)))}
+    placed = assign_shards(docs)
+    assert placed.columns == [c for c in docs.columns if c != "Shard"] + ["slot", "shard"] and placed.count() == docs.count()

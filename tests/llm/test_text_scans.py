@@ -1,10 +1,12 @@
 """Benchmark passages, secrets and personal data.  All names, numbers and credentials are made up for the test."""
 
 import re
+import time
 import zlib
+from collections import Counter
 
 from annolytics.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
-from annolytics.llm.personal_data import find_personal_data, labeler_reliability, luhn
+from annolytics.llm.personal_data import find_personal_data, labeler_reliability, luhn, spans_of
 from annolytics.llm.secret_scan import BASE62, find_secrets, redact_secrets
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -90,3 +92,10 @@ def test_reliable_labelers_outvote_poor_ones():
     majority = (cast == 2).sum(axis=1) > 2
     assert ((p > 0.5) == truth).mean() > (majority == truth).mean() + 0.02
     assert np.abs((hit + 1 - alarm) / 2 - skill).max() < 0.05
+
+
+def test_long_lists_of_contacts():
+    text = "\n".join(f"m{i}@a.example, +1 (415) 555-{i % 10_000:04}, 415-555-{i % 10_000:04}" for i in range(20_000))
+    began = time.monotonic()
+    found = spans_of(text)
+    assert time.monotonic() - began < 30 and Counter(kind for kind, _, _ in found) == {0: 20_000, 3: 20_000, 4: 20_000}
