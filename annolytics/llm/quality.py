@@ -252,12 +252,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, m
     """
     checkpoint_root(docs.sparkSession)
     trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("_quality")).where(
-        "_quality = 1 and doc_id is not null").select(
-        "doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).alias("_group")).checkpoint()
-    sizes = docs.select("doc_id", F.octet_length("text").alias("_size")).join(trusted, "doc_id").groupBy("_group").agg(
-        F.sum("_size").alias("_size")).where("_size > 0").collect()
-    fitted = F.col("_group").isin(fitting_groups({r["_group"]: r["_size"] for r in sizes}))
-    model = fit_word_model(docs.select("doc_id", "text").join(trusted.where(fitted), "doc_id", "left_semi").select("text"))
+        "_quality = 1 and doc_id is not null").select("doc_id").checkpoint()
+    group = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(GROUPS))
+    sizes = docs.select("doc_id", F.octet_length("text").alias("_size")).join(trusted, "doc_id").groupBy(
+        group.alias("_group")).agg(F.sum("_size").alias("_size")).where("_size > 0").collect()
+    fitted = group.isin(fitting_groups({r["_group"]: r["_size"] for r in sizes}))
+    # Both sides are cut to the chosen groups first, so the texts of all others stay out of the join.
+    model = fit_word_model(docs.select("doc_id", "text").where(fitted).join(
+        trusted.where(fitted), "doc_id", "left_semi").select("text"))
     scored = docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), "lang",
         F.coalesce(~F.col("text").rlike(r"\S"), F.lit(True)).alias("_blank"),
