@@ -141,7 +141,7 @@ def _smoothed(counts: DataFrame, length: int, shorter: DataFrame) -> tuple[DataF
     contexts = keyed.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"))
     p = (F.col("n") - F.col("cut")) / F.col("total") + F.col("left") * F.col("p")
     joined = keyed.join(contexts, "context").join(shorter.withColumnRenamed("gram", "end"), "end")
-    return joined.select("gram", p.alias("p")), contexts.select("context", "left")
+    return joined.select("gram", p.alias("p")).checkpoint(), contexts.select("context", "left")
 
 
 def _last(gram: Column, words: int) -> Column:
