@@ -141,3 +141,12 @@ def test_offsets_of_many_sentences(spark):
     assert len(rows) == 1000 and all(r.sentence == text[r.begin:r.end + 1] for r in rows)
     toks = T.tokens(T.sentences(spark.createDataFrame([(1, text)], "id long, text string"), "id"), "id").collect()
     assert all(t.token == text[t.begin:t.end + 1] for t in toks)
+
+
+def test_tokens_are_placed_without_sorting(spark):
+    df = spark.createDataFrame([(1, " One two.  Three, four! " + "word " * 400 + "end")], "id long, text string")
+    toks = T.tokens(T.sentences(df, "id"), "id")
+    assert "Window" not in toks._jdf.queryExecution().executedPlan().toString()
+    text, rows = df.first().text, toks.collect()
+    assert [r.token_idx for r in rows] == list(range(len(rows))) and len(rows) == 408
+    assert all(text[r.begin:r.end + 1] == r.token for r in rows)
