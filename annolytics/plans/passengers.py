@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annolytics.functions.columns import DECIMAL, parse_float, trim_ws
-from annolytics.session import scratch_dir
+from annolytics.session import scratch_dir, stored
 from annolytics.sources.csv import read_csv, write_csv
 from annolytics.sources.tables import read_table
 
@@ -371,6 +371,8 @@ def passenger_manifest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEPTHS = [2, 5, 8, 12]
 FOLDS = 4
+#: Training rows worth a task of their own.
+ROWS_PER_TASK = 50_000
 
 
 def run_forest_tuning(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -382,7 +384,11 @@ def run_forest_tuning(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     there is no choice, and no scores.
     """
     rows = with_split(complete_rows(typed(raw(spark, data_dir).distinct()))).withColumn("label", F.col("survived").cast("double"))
-    train = rows.where("is_train").withColumn("fold", F.col("bucket") % FOLDS).persist()
+    # A forest takes a job for every level of its trees, so its few rows must not lie in many partitions.
+    marked = stored(rows.withColumn("fold", F.col("bucket") % FOLDS), "tuning_rows")
+    parts = min(max(1, marked.count() // ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    rows = marked.drop("fold")
+    train = marked.where("is_train").repartition(parts, "passenger_id").sortWithinPartitions("passenger_id").persist()
     used = sorted(r.fold for r in train.select("fold").distinct().collect())
     if len(used) < 2:
         return spark.createDataFrame([(d, None, False, None) for d in DEPTHS], TUNING)

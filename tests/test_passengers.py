@@ -100,3 +100,13 @@ def test_depth_is_chosen_without_test_rows(spark, sf0001, tmp_out, monkeypatch):
         "survived", F.when(F.col("is_train"), F.col("survived")).otherwise("1")).drop("bucket", "is_train"))
     again = P.run_forest_tuning(spark, sf0001, tmp_out).collect()
     assert [r[:3] for r in again] == [r[:3] for r in rows]
+
+
+def test_tuning_does_not_depend_on_shuffle_partitions(spark, sf0001, tmp_out, monkeypatch):
+    monkeypatch.setattr(P, "DEPTHS", [3])
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for n in ("2", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        found.append(P.run_forest_tuning(spark, sf0001, tmp_out).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
