@@ -108,3 +108,24 @@ def test_rank_within_groups_spans_partitions(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         want = {r[2]: i + 1 for i, r in enumerate(mine)}
         assert {r.id: r.rank for r in got.where(f"g = '{g}'").collect()} == want
+
+
+def test_tagger_learns_from_one_partition_per_core(spark, monkeypatch):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    class Learned(Exception):
+        pass
+
+    def fit(_, rows):
+        raise Learned(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(E.LogisticRegression, "fit", fit)
+    rows = spark.range(0, 200, 1, 40).select(
+        F.array(F.lit("word=a")).alias("traits"), array_to_vector(F.array(F.lit(1.0))).alias("f_vector"), F.lit("O").alias("gold"))
+    try:
+        E.train_tagger(rows)
+    except Learned as learned:
+        assert learned.args[0] <= spark.sparkContext.defaultParallelism
+    else:
+        raise AssertionError("nothing was learned")
