@@ -65,6 +65,20 @@ def test_tagger_scores_and_reload(spark, sf001, tmp_out):
     assert tagged.join(again, ["file_id", "first_line", "token_idx"]).where("predicted = p2").count() == tagged.count() > 0
 
 
+def test_tags_are_those_of_the_model_and_need_no_job_beforehand(spark, sf001, tmp_out):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    model, _ = C.train_corpus_tagger(spark, sf001, tmp_out)
+    key = ["file_id", "first_line", "token_idx"]
+    plain = E.sentence_tokens(C.conll_sentences(spark, sf001)).drop("pos", "label")
+    want = model.transform(plain).select(*key, F.col("predicted").alias("tag"), F.array_max(vector_to_array("probability")).alias("share"))
+    same = want.join(E.predict_tags(model, plain), key).where("tag = predicted and abs(share - confidence) < 1e-9")
+    assert same.count() == plain.count() > 0
+    # Fails if any row is computed.
+    E.predict_tags(model, plain.withColumn("token", F.raise_error(F.lit("computed")).cast("string")))
+
+
 def test_gold_chunks_match_python_rule(spark, sf001):
     want = set()
     for s in C.conll_sentences(spark, sf001).collect():
