@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from annolytics.functions import patterns as P
+from annolytics.operators import stages as ST
 from annolytics.operators import text as T
 
 GOLDEN = [
@@ -47,6 +49,14 @@ def test_normalize_drops_empty(spark):
     assert [r.word for r in toks.orderBy("token_idx").collect()] == ["its", "été"]
 
 
+def test_normalizes_each_token_once(spark):
+    df = spark.createDataFrame([(1, "It's 3.5 Été!")], "id long, text string")
+    for toks in (T.normalized_tokens(T.tokens(T.sentences(df, "id"), "id")),
+                 ST.Normalizer().transform(T.tokens(T.sentences(df, "id"), "id"))):
+        plan = toks._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(P.NOT_LETTER + ",") == 1
+
+
 def test_affix_tokens_default_lists(spark):
     df = spark.createDataFrame([(1, "(Ann's cat, too!)"), (2, None), (3, ""), (4, 'x "[a].')], "id long, text string")
     got = {}
